@@ -49,8 +49,9 @@ def build_session(master: str | None = None, app_name: str = "gridcast",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run), a fresh private folder is
-    created and registered, so that ``DataFrame.checkpoint()`` works.
+    On a cluster the setting is required: tables and checkpoints must live
+    where every executor can read them. Only a local-mode session without
+    the setting gets a fresh private folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -60,6 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the whole cluster")
     local = tempfile.mkdtemp(prefix="gridcast-checkpoints-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     sc.setCheckpointDir(local)
