@@ -23,6 +23,10 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Constraint inference over the wide feature tables (dozens of derived
+    # columns) makes the optimizer's work grow very fast; the filters it would
+    # add are never selective here.
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
