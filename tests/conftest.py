@@ -25,6 +25,12 @@ def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def mid_dir(data_root) -> str:
+    """sf0.01: long enough series for a 15 % test split past the 168-hour warm-up."""
+    return os.path.join(data_root, "sf0.01")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(data_root) -> str:
     path = os.path.join(data_root, "odd")
@@ -39,6 +45,8 @@ def spark(tmp_path_factory) -> SparkSession:
     session = (SparkSession.builder.master("local[8]")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+               .config("spark.driver.memory", "8g")
+               .config("spark.sql.constraintPropagation.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
                .config("gridcast.work.dir", str(scratch / "work"))

@@ -11,8 +11,8 @@ from gridcast.plans.common import price_grid
 
 
 @pytest.fixture(scope="module")
-def evaluation(spark, small_dir):
-    return forecasting.train_and_evaluate_forecaster(spark, small_dir).collect()
+def evaluation(spark, mid_dir):
+    return forecasting.train_and_evaluate_forecaster(spark, mid_dir).collect()
 
 
 def test_evaluation_laws(evaluation):
@@ -24,9 +24,9 @@ def test_evaluation_laws(evaluation):
         assert row["width"] >= 0.0
 
 
-def test_beats_constant_training_median(spark, small_dir, evaluation):
+def test_beats_constant_training_median(spark, mid_dir, evaluation):
     """Mean pinball loss at q = 0.5 is below that of the zone's training median."""
-    split = forecasting._split_grids(spark, small_dir, forecasting.TEST_FRACTION)
+    split = forecasting._split_grids(spark, mid_dir, forecasting.TEST_FRACTION)
     train, test = split
     medians = train.groupBy("PriceArea").agg(F.median("PriceDKK").alias("m"))
     test_rows = features.feature_matrix(test).join(medians, "PriceArea")
@@ -41,8 +41,8 @@ def test_beats_constant_training_median(spark, small_dir, evaluation):
         assert ours < row["loss"]
 
 
-def test_latest_forecast_shape(spark, small_dir, evaluation):
-    rows = forecasting.forecast_latest(spark, small_dir).collect()
+def test_latest_forecast_shape(spark, mid_dir, evaluation):
+    rows = forecasting.forecast_latest(spark, mid_dir).collect()
     zones = {r["PriceArea"] for r in rows}
     assert zones
     for zone in zones:
@@ -52,15 +52,15 @@ def test_latest_forecast_shape(spark, small_dir, evaluation):
         assert 0.0 <= r["q10"] <= r["q50"] <= r["q90"]
 
 
-def test_scored_rows_sorted_and_non_negative(spark, small_dir, evaluation):
-    scored = forecasting.predict_quantiles(spark, small_dir)
+def test_scored_rows_sorted_and_non_negative(spark, mid_dir, evaluation):
+    scored = forecasting.predict_quantiles(spark, mid_dir)
     bad = scored.where((F.col("q10") < 0) | (F.col("q10") > F.col("q50"))
                        | (F.col("q50") > F.col("q90")))
     assert scored.count() > 0 and bad.count() == 0
 
 
-def test_model_roundtrip_unchanged(spark, small_dir, evaluation):
-    rows = forecasting.model_roundtrip(spark, small_dir).collect()
+def test_model_roundtrip_unchanged(spark, mid_dir, evaluation):
+    rows = forecasting.model_roundtrip(spark, mid_dir).collect()
     assert rows and all(r["unchanged"] for r in rows)
     keys = {(r["horizon_h"], r["quantile"]) for r in rows}
     assert {h for h, _ in keys} == set(features.HORIZONS)
@@ -72,10 +72,10 @@ def test_missing_model_path_raises(spark, tmp_path):
         boosting.load(spark, str(tmp_path / "absent")).collect()
 
 
-def test_grid_is_complete(spark, small_dir):
-    grid = price_grid(spark, small_dir)
+def test_grid_is_complete(spark, mid_dir):
+    grid = price_grid(spark, mid_dir)
     spans = grid.groupBy("PriceArea").agg(
         F.count("*").alias("n"),
-        ((F.max("HourUTC").cast("long") - F.min("HourUTC").cast("long")) / 3600 + 1).alias("hours"))
+        (F.timestamp_diff("HOUR", F.min("HourUTC"), F.max("HourUTC")) + 1).alias("hours"))
     for row in spans.collect():
         assert row["n"] == row["hours"]
