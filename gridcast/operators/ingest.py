@@ -59,6 +59,16 @@ def reduce_consumption(candidates: DataFrame) -> DataFrame:
         carry=CONSUMPTION_COLUMNS[2:]).select(*CONSUMPTION_COLUMNS)
 
 
+def with_utc_day(readings: DataFrame) -> DataFrame:
+    """Clean readings with ``DayUTC``, the UTC date of ``TimeUTC``: a partition
+    column that never differs between versions of one (GridArea, TimeUTC)."""
+    return readings.select(*CONSUMPTION_COLUMNS, F.to_date("TimeUTC").alias("DayUTC"))
+
+
+def reduce_consumption_by_day(candidates: DataFrame) -> DataFrame:
+    return with_utc_day(reduce_consumption(candidates))
+
+
 def normalize_consumption(cons: DataFrame) -> DataFrame:
     """Normalise zone codes, grid-area codes and company names of landed readings."""
     return cons.withColumns({

@@ -91,8 +91,8 @@ def incremental_consumption_merge(spark: SparkSession, data_dir: str,
 
     On first use the table is built from the rows landed up to ``cutoff``
     (default: seven days before the newest landing). Then every row landed
-    after the recorded high-water mark is merged into the ``Date`` partitions
-    it touches, and the mark moves to the newest merged landing time.
+    after the recorded high-water mark is merged into the day partitions
+    it touches (by UTC day), and the mark moves to the newest merged landing time.
     """
     base = table_dir or work_dir(spark, "tables", data_tag(data_dir), "consumption_current")
     table, state = f"{base}/table", f"{base}/high_water"
@@ -104,14 +104,16 @@ def incremental_consumption_merge(spark: SparkSession, data_dir: str,
             cutoff = newest - dt.timedelta(days=7)
         first, _ = ingest.clean_consumption(landed.where(F.col("FetchedUTC") <= F.lit(cutoff)),
                                             zones)
-        merge_into(spark, table, first, ingest.reduce_consumption, ["Date"])
+        merge_into(spark, table, ingest.with_utc_day(first), ingest.reduce_consumption_by_day,
+                   ["DayUTC"])
         _record_watermark(spark, state, cutoff)
     mark = _watermark(spark, state)
     later = landed.where(F.col("FetchedUTC") > F.lit(mark)) if mark is not None else landed
     newest = later.agg(F.max("FetchedUTC")).first()[0]
     if newest is not None:
         fresh, _ = ingest.clean_consumption(later, zones)
-        merge_into(spark, table, fresh, ingest.reduce_consumption, ["Date"])
+        merge_into(spark, table, ingest.with_utc_day(fresh), ingest.reduce_consumption_by_day,
+                   ["DayUTC"])
         _record_watermark(spark, state, newest)
     return read_merged(spark, table, ingest.CONSUMPTION_COLUMNS,
                        schema=SCHEMAS["consumption"])
