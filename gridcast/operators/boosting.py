@@ -59,11 +59,14 @@ class BoostingParams:
 
 
 def _round_features(params: BoostingParams, round_no: int, n_features: int) -> list[int]:
-    """The feature indices offered to the tree of ``round_no`` (deterministic)."""
+    """The feature indices offered to the tree of ``round_no`` (deterministic).
+
+    Features are shuffled once and dealt in turn, so every one is offered before
+    any comes up again.
+    """
     k = max(1, round(params.feature_fraction * n_features))
-    score = {i: hashlib.sha256(f"{params.seed}:{round_no}:{i}".encode()).hexdigest()
-             for i in range(n_features)}
-    return sorted(sorted(score, key=score.get)[:k])
+    deck = sorted(range(n_features), key=lambda i: hashlib.sha256(f"{params.seed}:{i}".encode()).hexdigest())
+    return sorted(deck[(round_no * k + j) % n_features] for j in range(k))
 
 
 def feature_cuts(rows: DataFrame, params: BoostingParams,

@@ -22,9 +22,12 @@ def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as Parquet, replacing an earlier version, and return the written table.
 
-    Reading the table back cuts the lineage: later steps start from files.
+    Partitions that the new version lacks go as well. Rows are brought together
+    by partition first, so that a partition gets few files. Reading the table
+    back cuts the lineage: later steps start from files.
     """
-    writer = df.write.mode("overwrite")
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
