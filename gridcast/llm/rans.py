@@ -106,7 +106,7 @@ def decode_segment(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         state = freq[symbol] * (state >> _BITS) + slot - first[symbol]
         under = state < LOW
         taken = np.cumsum(under, axis=1)
-        where = np.where(under, position[:, None] + taken - 1, len(words) - 1)
+        where = np.where(under, np.minimum(position[:, None] + taken, len(words)) - 1, len(words) - 1)
         state = np.where(under, (state << _U32) | words[where], state)
         position += taken[:, -1]
     ids, size = out.reshape(-1)[:tokens], steps * width
