@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+import struct
 from functools import lru_cache
+from operator import mul
 
-import numpy as np
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # A byte-level BPE never merges across a single space between two visible
 # characters, so a text may be cut there and each piece encoded on its own.
@@ -27,6 +29,33 @@ def split_pieces(text: str) -> list[str]:
     return text.replace(" ", "\0 ").split("\0")
 
 
+# The split of byte-level BPE, on characters whose classes every Unicode version agrees on.
+_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"[\n !-~{_LATIN}]*")
+_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter by which byte-level vocabularies write each byte: visible Latin-1 stays, the rest follows 255."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = [b for b in range(256) if b not in visible]
+    return {b: chr(b) if b in visible else chr(256 + hidden.index(b)) for b in range(256)}
+
+
+class _Pieces(dict):
+    """What is known of each piece, worked out when it is first asked for."""
+
+    def __init__(self, encode, value):
+        super().__init__()
+        self.encode, self.value = encode, value
+
+    def __missing__(self, piece: str):
+        if len(self) >= MAX_PIECES:
+            self.clear()
+        self[piece] = found = self.value(self.encode(piece))
+        return found
+
+
 class PieceEncoder:
     """Encodes each distinct piece once and looks it up from then on."""
 
@@ -34,32 +63,30 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids: dict[str, bytes] = {}
-        self.counts: dict[str, int] = {}
+        self._letters = _byte_letters()
+        direct = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
+        encode = self._encode_direct if direct else self._encode
+        self._ids = _Pieces(encode, lambda ids: struct.pack(f"<{len(ids)}I", *ids))
+        self._counts = _Pieces(encode, len)
+
+    def _encode(self, piece: str) -> list[int]:
+        return self.tokenizer.encode(piece, add_special_tokens=False).ids
 
-    def _learn(self, pieces, known: dict, value) -> None:
-        missing = list(set(pieces).difference(known))
-        if len(known) + len(missing) > MAX_PIECES:
-            known.clear()
-            missing = list(set(pieces))
-        encoded = self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)
-        known.update(zip(missing, map(value, encoded)))
+    def _encode_direct(self, piece: str) -> list[int]:
+        """As ``_encode``, without its work around the model, for pieces of plain characters."""
+        if "<|" in piece or not _PLAIN.fullmatch(piece):
+            return self._encode(piece)
+        model, letters = self.tokenizer.model, self._letters
+        return [token.id for part in _PARTS.findall(piece)
+                for token in model.tokenize(part.encode().decode("latin-1").translate(letters))]
 
     def count(self, frequencies: dict[str, int]) -> int:
         """Tokens of a document given how often it has each piece."""
-        if not frequencies.keys() <= self.counts.keys():
-            self._learn(frequencies, self.counts, len)
-        counts = self.counts
-        return sum(n * counts[piece] for piece, n in frequencies.items())
+        return sum(map(mul, frequencies.values(), map(self._counts.__getitem__, frequencies)))
 
     def encode(self, text: str) -> bytes:
         """The token ids of ``text`` as little-endian unsigned 32-bit integers."""
-        pieces = split_pieces(text)
-        try:
-            return b"".join(map(self.ids.__getitem__, pieces))
-        except KeyError:
-            self._learn(pieces, self.ids, lambda e: np.array(e.ids, "<u4").tobytes())
-            return b"".join(map(self.ids.__getitem__, pieces))
+        return b"".join(map(self._ids.__getitem__, split_pieces(text)))
 
 
 @lru_cache(maxsize=2)
