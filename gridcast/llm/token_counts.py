@@ -1,9 +1,12 @@
 """Token counts per document, without building its token ids.
 
-A corpus repeats its pieces: the tokenizer runs once per distinct piece, and a
-document's count is the sum over its piece frequencies times the piece's
-count. The work is spread by Spark over the scan's partitions, nothing is
-shuffled, and a worker's memory is bounded by the pieces it remembers.
+A corpus repeats its pieces. The tokenizer runs once per distinct piece; a
+document's count is the sum over its piece frequencies times the piece's count.
+
+The join of both comes in two parts. Pieces with a fixed share of all
+frequencies are few whatever the corpus, so they are broadcast, and nothing of
+the documents moves. The rest are joined with a shuffle. None of these can be
+frequent, so no task gets more than its part.
 """
 
 from __future__ import annotations
@@ -12,35 +15,106 @@ import os
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcast.llm.documents import read_documents
+from gridcast.llm.documents import BROADCAST_ROWS, read_documents
 from gridcast.llm.pieces import piece_encoder, split_pieces
+from gridcast.session import checkpoint_dir
 
 CONTEXT_TOKENS = 1024
+PIECE_CHARS = 64        # longer pieces hardly repeat; they are encoded where they stand
+BATCH_ROWS = 100_000
+TEXT_KEYS = ["doc_id", "digest", "n_bytes"]
 
 
-def token_count(text: Column, tokenizer_path: str) -> Column:
-    """Tokens of ``text`` as the ``tokenizers`` file gives them, without added special tokens.
+def piece_frequencies(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
+    """How often each text has each piece: ``doc_id, digest, n_bytes, piece, n``.
 
-    A null text counts as empty. Special strings inside a text become their
-    special token, as the library does by default.
+    With a tokenizer, every text gets one more row, without a piece, whose ``n``
+    counts the tokens of its long pieces.
     """
-    @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = piece_encoder(tokenizer_path) if tokenizer_path else None
+        keys: list[tuple] = []
+        sizes: list[int] = []
+        pieces: list[str | None] = []
+        numbers: list[int] = []
+
+        def flush():
+            at = pa.array(np.repeat(np.arange(len(keys)), sizes))
+            texts = [pa.array(c, pa.int64()).take(at) for c in zip(*keys)]
+            out = pa.RecordBatch.from_arrays([*texts, pa.array(pieces, pa.string()), pa.array(numbers, pa.int64())],
+                                             [*TEXT_KEYS, "piece", "n"])
+            for held in (keys, sizes, pieces, numbers):
+                held.clear()
+            return out
+
+        for batch in batches:
+            for *key, text in zip(*(c.to_pylist() for c in batch.columns[:3]), batch.column(3)):
+                found = Counter(split_pieces(text.as_py() or ""))
+                long = {p: found.pop(p) for p in [p for p in found if len(p) > PIECE_CHARS]}
+                found.pop("", None)
+                before = len(pieces)
+                pieces += found
+                numbers += found.values()
+                if encoder:
+                    pieces.append(None)
+                    numbers.append(encoder.count(long))
+                keys.append(key)
+                sizes.append(len(pieces) - before)
+                if len(pieces) >= BATCH_ROWS:
+                    yield flush()
+        if keys:
+            yield flush()
+
+    return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("digest"),
+                        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+            .mapInArrow(count, "doc_id long, digest long, n_bytes long, piece string, n long"))
+
+
+def piece_tokens(frequencies: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Every distinct piece with the number of texts that have it and its tokens: ``piece, texts, tokens``."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = piece_encoder(tokenizer_path)
-        for texts in batches:
-            yield pd.Series([encoder.count(Counter(split_pieces(t))) if t else 0 for t in texts], dtype="int64")
+        for batch in batches:
+            tokens = [encoder.count({piece: 1}) for piece in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tokens, pa.int64())], ["piece", "texts", "tokens"])
+
+    return (frequencies.groupBy("piece").agg(F.count(F.lit(1)).alias("texts"))
+            .mapInArrow(encode, "piece string, texts long, tokens long"))
+
+
+def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """Bytes and tokens of every text: ``doc_id, n_bytes, n_tokens``, one row per row of ``docs``.
+
+    Tokens are those of the tokenizer file, without added special tokens. Special strings inside a text become their
+    special token, as the library does by default. A null text counts as empty;
+    rows without ``doc_id`` and repeated rows stay. Other columns are ignored.
+    """
+    checkpoint_dir(docs.sparkSession)
+    frequencies = piece_frequencies(docs)
+    tokens = piece_tokens(frequencies, tokenizer_path).checkpoint()
+    total = tokens.agg(F.sum("texts")).first()[0] or 0
+    # At most BROADCAST_ROWS pieces can have this share of the total.
+    is_common = F.col("texts") * BROADCAST_ROWS >= total
+    common = F.broadcast(tokens.where(is_common).select("piece", "tokens"))
+    rare = tokens.where(~is_common).select("piece", "tokens")
 
-    return count(text)
+    own = F.when(F.col("piece").isNull(), F.col("n")).otherwise(F.col("n") * F.coalesce("tokens", F.lit(0)))
+    near = (piece_frequencies(docs, tokenizer_path).join(common, "piece", "left")
+            .groupBy(*TEXT_KEYS).agg(F.sum(own).alias("tokens"), F.count_if(F.col("piece").isNull()).alias("rows")))
+    far = (frequencies.join(common, "piece", "left_anti").join(rare, "piece")
+           .groupBy(*TEXT_KEYS).agg(F.sum(F.col("n") * F.col("tokens")).alias("tokens"), F.lit(0).cast("long").alias("rows")))
+    # Repeated rows were counted together.
+    return (near.unionByName(far).groupBy(*TEXT_KEYS).agg(F.sum("tokens").alias("tokens"), F.sum("rows").alias("rows"))
+            .select("doc_id", "n_bytes", (F.col("tokens") / F.col("rows")).cast("long").alias("n_tokens"),
+                    F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("_row")).drop("_row"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context length."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    counted = read_documents(spark, data_dir).select(
-        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        token_count(F.col("text"), path).alias("n_tokens"))
-    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+    return token_counts(read_documents(spark, data_dir), path).withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

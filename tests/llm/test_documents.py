@@ -221,11 +221,15 @@ def test_language_on_held_out_texts(spark):
     assert language_id.fit_language_model([], []) is None
 
 
-def test_tokens_match_the_library(spark, docs, rows, none, tokenizer_path):
+def test_tokens_match_the_library(spark, docs, rows, none, tokenizer_path, monkeypatch):
     library = Tokenizer.from_file(tokenizer_path)
     expected = [(r[0], [*library.encode(r[1] or "", add_special_tokens=False).ids, 0]) for r in sorted(rows, key=lambda r: r[0])]
-    counts = docs.select("doc_id", token_counts.token_count(docs["text"], tokenizer_path).alias("n"))
-    assert sorted(counts.collect()) == [(i, len(ids) - 1) for i, ids in expected]
+    sizes = [len((r[1] or "").encode()) for r in sorted(rows, key=lambda r: r[0])]
+    counted = [(i, n, len(ids) - 1) for n, (i, ids) in zip(sizes, expected)]
+    assert sorted(token_counts.token_counts(docs, tokenizer_path).collect()) == counted
+    monkeypatch.setattr(token_counts, "BROADCAST_ROWS", 20)  # most pieces are then joined with a shuffle
+    assert sorted(token_counts.token_counts(docs, tokenizer_path).collect()) == counted
+    assert token_counts.token_counts(none, tokenizer_path).count() == 0
     path = fresh_dir(spark, "test-tokens")
     token_files.write_token_files(docs, path, tokenizer_path)
     start = 0
