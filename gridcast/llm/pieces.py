@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import struct
+from collections import Counter
 from functools import lru_cache
 from operator import mul
 
@@ -35,6 +36,17 @@ _PLAIN = re.compile(rf"[\n !-~{_LATIN}]*")
 _PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
 
 
+def count_pre_tokens(text: str) -> Counter[str]:
+    """How often ``text`` has each pre-token; a piece of unusual characters counts as one."""
+    found = Counter(split_pieces(text))
+    for piece in [p for p in found if not p.lstrip(" ").isalpha()]:
+        if "<|" not in piece and _PLAIN.fullmatch(piece):
+            n = found.pop(piece)
+            for part in _PARTS.findall(piece):
+                found[part] += n
+    return found
+
+
 def _byte_letters() -> dict[int, str]:
     """The letter by which byte-level vocabularies write each byte: visible Latin-1 stays, the rest follows 255."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}

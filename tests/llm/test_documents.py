@@ -227,7 +227,7 @@ def test_tokens_match_the_library(spark, docs, rows, none, tokenizer_path, monke
     sizes = [len((r[1] or "").encode()) for r in sorted(rows, key=lambda r: r[0])]
     counted = [(i, n, len(ids) - 1) for n, (i, ids) in zip(sizes, expected)]
     assert sorted(token_counts.token_counts(docs, tokenizer_path).collect()) == counted
-    monkeypatch.setattr(token_counts, "BROADCAST_ROWS", 20)  # most pieces are then joined with a shuffle
+    monkeypatch.setattr(token_counts, "COMMON_PIECES", 20)  # most pieces are then joined with a shuffle
     assert sorted(token_counts.token_counts(docs, tokenizer_path).collect()) == counted
     assert token_counts.token_counts(none, tokenizer_path).count() == 0
     path = fresh_dir(spark, "test-tokens")
