@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridcast.functions.timeutil import month_start
+from gridcast.functions.timeutil import hour_floor, month_start
 
 SUPPLY_TYPES = {"Solar": "Solar", "Onshore Wind": "OnshoreWind", "Offshore Wind": "OffshoreWind"}
 
@@ -116,6 +116,29 @@ def daily_system_consumption(consumption: DataFrame, n_days: int = 60
     return rows, errors
 
 
+def consumption_cost_by_company(consumption: DataFrame, grid: DataFrame) -> DataFrame:
+    """Monthly energy, cost and average price paid per grid company.
+
+    Readings take the price of their zone and hour; where the price grid has none
+    or only one carried forward, they count as unpriced. They are summed per
+    company, zone and hour before they meet the prices, which keeps a dominant
+    company small.
+    """
+    hourly = (consumption.groupBy("GridCompanyName", F.trunc("Date", "month").alias("month"), "PriceArea",
+                                  hour_floor("TimeUTC").alias("HourUTC"))
+              .agg(F.count("*").alias("n"), (F.sum("ConsumptionkWh") / 1000).alias("mwh")))
+    prices = grid.where("NOT filled").select("PriceArea", "HourUTC", "PriceDKK")
+    priced = F.col("PriceDKK").isNotNull()
+    zero = F.lit(0.0)
+    return (hourly.join(prices, ["PriceArea", "HourUTC"], "left").groupBy("GridCompanyName", "month")
+            .agg(F.sum(F.when(priced, F.col("n")).otherwise(0)).alias("n_priced"),
+                 F.sum(F.when(priced, 0).otherwise(F.col("n"))).alias("n_unpriced"),
+                 F.sum(F.when(priced, F.col("mwh")).otherwise(zero)).alias("energy_mwh"),
+                 F.sum(F.when(priced, F.col("mwh") * F.col("PriceDKK")).otherwise(zero)).alias("cost_dkk"))
+            .withColumn("avg_price_dkk_per_mwh",
+                        F.when(F.col("energy_mwh") != 0, F.col("cost_dkk") / F.col("energy_mwh"))))
+
+
 def consumption_by_company_daily(consumption: DataFrame) -> DataFrame:
     """Daily consumption per grid company with its peak hour.
 

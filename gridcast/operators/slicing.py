@@ -33,7 +33,7 @@ def price_slice(prices: DataFrame, start: dt.datetime | None = None,
                 end: dt.datetime | None = None, zones: Sequence[str] = (),
                 columns: Sequence[str] | None = None) -> DataFrame:
     """Records with ``start <= TimeUTC < end`` in the listed zones (empty: all),
-    projected to ``columns`` plus PriceArea and TimeUTC."""
+    projected to ``columns`` plus PriceArea and TimeUTC; an unknown column raises."""
     if start is None or end is None:
         d_start, d_end = default_range(prices)
         start = d_start if start is None else start
@@ -43,9 +43,11 @@ def price_slice(prices: DataFrame, start: dt.datetime | None = None,
     codes = sorted({"".join(z.split()).upper() for z in zones})
     if codes:
         cond = cond & normalize_zone("PriceArea").isin(codes)
-    wanted = list(columns) if columns is not None else PRICE_VALUE_COLUMNS
-    keep = ["PriceArea", "TimeUTC", *[c for c in PRICE_VALUE_COLUMNS if c in wanted]]
-    return prices.where(cond).select(*keep)
+    wanted = PRICE_VALUE_COLUMNS if columns is None else columns
+    unknown = sorted(set(wanted) - set(prices.columns))
+    if unknown:
+        raise ValueError(f"no such price columns: {', '.join(unknown)}")
+    return prices.where(cond).select(*dict.fromkeys(["PriceArea", "TimeUTC", *wanted]))
 
 
 def _order(sort: Sequence[tuple[str, str]]) -> list[Column]:

@@ -7,16 +7,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcast.operators import ingest, rollups, series
-from gridcast.session import work_dir
+from gridcast.session import data_tag, work_dir
 from gridcast.sources.feeds import flatten_weather_payloads
 from gridcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def output_path(spark: SparkSession, name: str, output_dir: str | None = None) -> str:
-    """Where job output ``name`` goes: under ``output_dir`` if given, else the work folder."""
-    return f"{output_dir.rstrip('/')}/{name}" if output_dir else work_dir(spark, "tables", name)
+def output_path(spark: SparkSession, data_dir: str, name: str, output_dir: str | None = None) -> str:
+    """Where job output ``name`` goes: under ``output_dir`` if given, else to the
+    part of the work folder kept for ``data_dir``."""
+    return f"{output_dir.rstrip('/')}/{name}" if output_dir else work_dir(
+        spark, "tables", data_tag(data_dir), "jobs", name)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

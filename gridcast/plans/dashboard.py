@@ -50,12 +50,17 @@ def daily_system_consumption(spark: SparkSession, data_dir: str, n_days: int = 6
     """Last ``n_days`` daily system totals per zone; zones with too few days are
     written to ``daily_system_consumption_errors`` and logged as errors."""
     rows, errors = rollups.daily_system_consumption(clean_consumption(spark, data_dir), n_days)
-    written = write_table(errors, output_path(spark, "daily_system_consumption_errors", output_dir))
+    written = write_table(errors, output_path(spark, data_dir, "daily_system_consumption_errors", output_dir))
     for row in written.select("error").collect():
         log.error("daily_system_consumption: %s", row["error"])
     return rows
 
 
+def consumption_cost_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each grid company's consumption cost per month at hourly day-ahead prices."""
+    return rollups.consumption_cost_by_company(clean_consumption(spark, data_dir), price_grid(spark, data_dir))
+
+
 def consumption_by_company_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily consumption per grid company with its peak hour."""
     return rollups.consumption_by_company_daily(clean_consumption(spark, data_dir))
@@ -80,7 +85,7 @@ def daily_outlook(spark: SparkSession, data_dir: str, horizon_days: int = 5,
                   output_dir: str | None = None) -> DataFrame:
     """Five-day heuristic outlook per zone, written as ``daily_outlook`` for the dashboard."""
     return write_table(_outlook(spark, data_dir, horizon_days),
-                       output_path(spark, "daily_outlook", output_dir))
+                       output_path(spark, data_dir, "daily_outlook", output_dir))
 
 
 def outlook_advice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,19 +121,19 @@ def zone_dashboard_snapshot(spark: SparkSession, data_dir: str,
     writes the snapshot from the written rollups.
     """
     prices = write_table(clean_prices(spark, data_dir),
-                         output_path(spark, "spot_prices_clean", output_dir))
+                         output_path(spark, data_dir, "spot_prices_clean", output_dir))
     price = write_table(rollups.daily_mean_price(prices),
-                        output_path(spark, "daily_mean_price", output_dir))
+                        output_path(spark, data_dir, "daily_mean_price", output_dir))
     supply = write_table(rollups.daily_supply_pivot(clean_supply(spark, data_dir)),
-                         output_path(spark, "daily_supply_pivot", output_dir))
+                         output_path(spark, data_dir, "daily_supply_pivot", output_dir))
     cons = write_table(rollups.daily_consumption(clean_consumption(spark, data_dir)),
-                       output_path(spark, "daily_consumption", output_dir))
+                       output_path(spark, data_dir, "daily_consumption", output_dir))
     trends = ol.recent_trend(price, supply, cons)
     outlook = ol.daily_outlook(price, trends)
     advice = ol.outlook_advice(outlook, read_table(spark, data_dir, "price_zones"))
     snap = ol.dashboard_snapshot(rollups.current_price(prices), rollups.latest_day_stats(prices),
                                  trends, outlook, advice)
-    return write_table(snap, output_path(spark, "zone_dashboard_snapshot", output_dir))
+    return write_table(snap, output_path(spark, data_dir, "zone_dashboard_snapshot", output_dir))
 
 
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ after a stop changes nothing that is already right.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from gridcast.operators import ingest
 from gridcast.operators.dedup import split_known
 from gridcast.operators.upsert import (ledger_ids, merge_into, read_merged, record_ids,
                                        table_exists)
-from gridcast.session import checkpoint_dir, work_dir
+from gridcast.session import checkpoint_dir, data_tag, work_dir
 from gridcast.sources.feeds import flatten_market_pages
 from gridcast.sources.schemas import SCHEMAS
 from gridcast.sources.tables import read_table
@@ -26,11 +25,6 @@ from gridcast.sources.tables import read_table
 PRICE_PARTITIONS = ["PriceArea", "Day"]
 
 
-def data_tag(data_dir: str) -> str:
-    """Short stable name for the tables kept for one landing folder."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def with_day(prices: DataFrame) -> DataFrame:
     """Clean price rows with their partition column ``Day`` (UTC date of the record)."""
     return prices.select(*ingest.PRICE_COLUMNS, F.to_date("TimeUTC").alias("Day"))

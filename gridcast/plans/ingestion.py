@@ -19,8 +19,8 @@ def ingest_spot_prices(spark: SparkSession, data_dir: str, output_dir: str | Non
     """
     clean, bad = ingest.clean_spot_prices(read_table(spark, data_dir, "spot_prices"),
                                           read_table(spark, data_dir, "price_zones"))
-    write_table(bad, output_path(spark, "spot_prices_quarantine", output_dir))
-    return write_table(clean, output_path(spark, "spot_prices_clean", output_dir))
+    write_table(bad, output_path(spark, data_dir, "spot_prices_quarantine", output_dir))
+    return write_table(clean, output_path(spark, data_dir, "spot_prices_clean", output_dir))
 
 
 def ingest_consumption(spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -28,8 +28,8 @@ def ingest_consumption(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Clean consumption: one current reading per (GridArea, TimeUTC), partitioned by Date."""
     clean, bad = ingest.clean_consumption(read_table(spark, data_dir, "consumption"),
                                           read_table(spark, data_dir, "price_zones"))
-    write_table(bad, output_path(spark, "consumption_quarantine", output_dir))
-    return write_table(clean, output_path(spark, "consumption_clean", output_dir), ["Date"])
+    write_table(bad, output_path(spark, data_dir, "consumption_quarantine", output_dir))
+    return write_table(clean, output_path(spark, data_dir, "consumption_clean", output_dir), ["Date"])
 
 
 def ingest_supply_forecasts(spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -37,8 +37,8 @@ def ingest_supply_forecasts(spark: SparkSession, data_dir: str, output_dir: str
     """Clean supply forecasts: one value per (PriceArea, ForecastType, HourUTC)."""
     clean, bad = ingest.clean_supply(read_table(spark, data_dir, "supply_forecasts"),
                                      read_table(spark, data_dir, "price_zones"))
-    write_table(bad, output_path(spark, "supply_quarantine", output_dir))
-    return write_table(clean, output_path(spark, "supply_clean", output_dir))
+    write_table(bad, output_path(spark, data_dir, "supply_quarantine", output_dir))
+    return write_table(clean, output_path(spark, data_dir, "supply_clean", output_dir))
 
 
 def flatten_market_pages_job(spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -46,7 +46,7 @@ def flatten_market_pages_job(spark: SparkSession, data_dir: str, output_dir: str
     """Typed records of the readable price-feed pages; rejected pages are written
     to ``market_pages_rejected`` with their page_id and reason."""
     records, rejected = flatten_market_pages(read_table(spark, data_dir, "market_pages"))
-    write_table(rejected, output_path(spark, "market_pages_rejected", output_dir))
+    write_table(rejected, output_path(spark, data_dir, "market_pages_rejected", output_dir))
     return records
 
 
@@ -55,7 +55,7 @@ def flatten_weather_payloads_job(spark: SparkSession, data_dir: str,
     """Hourly rows of the readable weather replies; rejected replies are written
     to ``weather_payloads_rejected`` with their payload_id and reason."""
     rows, rejected = flatten_weather_payloads(read_table(spark, data_dir, "weather_payloads"))
-    write_table(rejected, output_path(spark, "weather_payloads_rejected", output_dir))
+    write_table(rejected, output_path(spark, data_dir, "weather_payloads_rejected", output_dir))
     return rows
 
 
@@ -66,7 +66,7 @@ def ingest_weather_actuals(spark: SparkSession, data_dir: str, output_dir: str |
     clean, unknown = ingest.clean_weather_actuals(
         read_table(spark, data_dir, "weather_actuals"), rows,
         read_table(spark, data_dir, "weather_sites"))
-    write_table(rejected, output_path(spark, "weather_payloads_rejected", output_dir))
+    write_table(rejected, output_path(spark, data_dir, "weather_payloads_rejected", output_dir))
     write_table(unknown.select("region", "TimeDK", "FetchedUTC", "reason"),
-                output_path(spark, "weather_quarantine", output_dir))
-    return write_table(clean, output_path(spark, "weather_clean", output_dir))
+                output_path(spark, data_dir, "weather_quarantine", output_dir))
+    return write_table(clean, output_path(spark, data_dir, "weather_clean", output_dir))

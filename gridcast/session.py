@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import os
 import tempfile
@@ -74,13 +75,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for tables written by gridcast jobs, under the checkpoint folder."""
-    base = spark.conf.get("gridcast.work.dir", None)
+    """A folder for tables written by gridcast jobs.
+
+    ``spark.gridcast.work.dir`` keeps models, merged tables and stream checkpoints
+    from one session to the next; without it they go with the session's own
+    checkpoint folder.
+    """
+    base = spark.conf.get("spark.gridcast.work.dir", None)
     if not base:
         base = os.path.join(checkpoint_dir(spark), "gridcast-work")
     return os.path.join(base, *parts)
 
 
+def data_tag(data_dir: str) -> str:
+    """Short stable name for the tables kept for one landing folder."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the work folder (one per call)."""
     return work_dir(spark, *parts, uuid.uuid4().hex)

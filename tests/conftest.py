@@ -49,7 +49,7 @@ def spark(tmp_path_factory) -> SparkSession:
                .config("spark.sql.constraintPropagation.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
-               .config("gridcast.work.dir", str(scratch / "work"))
+               .config("spark.gridcast.work.dir", str(scratch / "work"))
                .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
