@@ -17,6 +17,7 @@ from gridcast.llm import decontamination, language_id, near_duplicates, personal
 from gridcast.llm import shared_passages, source_mix, token_counts, token_files
 from gridcast.llm.components import connected_components
 from gridcast.llm.rans import decode_segment, encode_segment
+from gridcast.llm.shingles import shingle_hashes, word_hashes
 from gridcast.session import fresh_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, words int, size int, bucket int"
@@ -103,6 +104,18 @@ def test_shared_passages(docs, none):
     assert shared_passages.shared_passages(none).count() == 0
 
 
+def test_shared_passages_may_differ_in_any_one_word():
+    def hashes(words):
+        return shingle_hashes(*word_hashes([" ".join(words).encode()]), shared_passages.SHINGLE_WORDS)[0]
+
+    for n in (50, 55, 60, 70):
+        passage = prose(20, n)
+        for i in range(n):
+            other = hashes([*prose(21, 30), *passage[:i], "replaced", *passage[i + 1:], *prose(22, 30)])
+            assert shared_passages.equal_stretches(hashes(passage), other), (n, i)
+    assert not shared_passages.equal_stretches(hashes(passage), hashes([*passage[:40], *prose(23, 40)]))
+
+
 def test_benchmark_overlaps_tolerate_a_replaced_word(spark, none):
     item, other = prose(7, 30), prose(8, 30)
     leaked = [*prose(9, 20), *item[:12], "replaced", *item[13:], *prose(10, 20)]
