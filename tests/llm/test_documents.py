@@ -104,6 +104,16 @@ def test_shared_passages(docs, none):
     assert shared_passages.shared_passages(none).count() == 0
 
 
+def test_shared_passages_are_found_behind_an_earlier_quotation(spark):
+    """The first documents quote forty words of passages that two later ones share in full."""
+    passages = [prose(100 + i, 50) for i in range(40)]
+    texts = [[*prose(200 + i, 20), *p[:40], *prose(300 + i, 20)] for i, p in enumerate(passages)]
+    texts += [[*prose(400 + 50 * k + i, 30), *p, *prose(500 + 50 * k + i, 30)] for k in (0, 4) for i, p in enumerate(passages)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id for r in shared_passages.shared_passages(docs).collect() if r.start_word <= 30 and r.end_word >= 80}
+    assert got == set(range(40, 120))
+
+
 def test_shared_passages_may_differ_in_any_one_word():
     def hashes(words):
         return shingle_hashes(*word_hashes([" ".join(words).encode()]), shared_passages.SHINGLE_WORDS)[0]
