@@ -5,10 +5,15 @@ a stretch still matches when skipped words were replaced. Benchmark items and
 documents are hashed under every mask at every position and joined on the
 hashes. Around each hit the item is laid over the document word by word, and
 the best stretch with at least four equal words in five counts as the overlap.
+
+Short items have masks of their own length, which together find every copy with
+at least four equal words in five.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +23,7 @@ from gridcast.session import checkpoint_dir
 # Word positions that count.
 MASKS = [(0, 1, 3, 4, 6, 7, 9, 10), (0, 1, 2, 3, 7, 8, 9, 10)]
 SPAN = 11
+SHORT = 15              # items under so many words have masks of their own
 MIN_OVERLAP = 13        # words of an item that must reappear, or the whole item if it is shorter
 MISMATCH_COST = 4       # equal words that pay for a replaced one
 
@@ -27,13 +33,20 @@ def _plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seeds(table: DataFrame, key: str, words: Column) -> DataFrame:
-    """``key, position, seed`` for every mask at every position of a word array."""
+def own_masks(size: int) -> list[tuple[int, ...]]:
+    """Masks over a whole item; one of them looks at equal words only if at most a fifth are replaced."""
+    replaced = size // 5
+    blocks = size if replaced < 2 else 5
+    return [tuple(i for i in range(size) if i * blocks // size not in left_out) for left_out in combinations(range(blocks), replaced)]
+
+
+def _seeds(table: DataFrame, key: str, words: Column, masks: list[tuple[int, tuple[int, ...]]], span: int) -> DataFrame:
+    """``key, position, seed`` for every numbered mask at every position with ``span`` words left."""
     def at(w: Column, i: Column) -> Column:
-        return F.array(*[F.xxhash64(F.lit(m), *[F.get(w, i + p) for p in mask]) for m, mask in enumerate(MASKS)])
+        return F.array(*[F.xxhash64(F.lit(m), *[F.get(w, i + p) for p in mask]) for m, mask in masks])
 
     def seeds(w: Column) -> Column:
-        return F.when(F.size(w) >= SPAN, F.transform(F.sequence(F.lit(0), F.size(w) - SPAN), lambda i: at(w, i)))
+        return F.when(F.size(w) >= span, F.transform(F.sequence(F.lit(0), F.size(w) - span), lambda i: at(w, i)))
 
     # As the variable of an outer transform the words are split once, not at every
     # position; the outer explodes keep Spark from evaluating it all again in a filter.
@@ -47,14 +60,21 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``start`` and ``n_words`` place the longest overlap in the document's plain
     words, ``n_equal`` counts its equal words, and ``item_share`` is the part of
-    the item it covers. Null or blank texts, items of fewer than eleven words
-    and rows without an id have no overlaps; repeated rows count once.
+    the item it covers. Null or blank texts and rows without an id have no
+    overlaps; repeated rows count once.
     """
     checkpoint_dir(docs.sparkSession)
     items = benchmark.where("item_id IS NOT NULL").select("item_id", _plain_words(F.col("text")).alias("item")).distinct()
-    item_seeds = broadcast_if_small(_seeds(items, "item_id", F.col("item")).withColumnRenamed("position", "item_position"))
+    masks = list(enumerate(MASKS))
+    item_seeds = _seeds(items, "item_id", F.col("item"), masks, SPAN)
+    sizes = sorted(r[0] for r in items.select(F.size("item")).distinct().collect() if 0 < r[0] < SHORT)
+    for size in sizes:
+        own = list(enumerate(own_masks(size), len(masks)))
+        item_seeds = item_seeds.union(_seeds(items.where(F.size("item") == size), "item_id", F.col("item"), own, size))
+        masks += own
+    item_seeds = broadcast_if_small(item_seeds.withColumnRenamed("position", "item_position"))
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    hits = (_seeds(texts, "doc_id", _plain_words(F.col("text")))
+    hits = (_seeds(texts, "doc_id", _plain_words(F.col("text")), masks, min([SPAN, *sizes]))
             .join(item_seeds, "seed")
             .select("doc_id", "item_id", (F.col("position") - F.col("item_position")).alias("shift")).distinct())
 

@@ -138,6 +138,20 @@ def test_benchmark_overlaps_tolerate_a_replaced_word(spark, none):
     assert decontamination.benchmark_overlaps(none, bench).count() == 0
 
 
+def test_short_benchmark_items_are_found(spark):
+    """Every length up to fourteen words: an exact copy, and one with a fifth of the words replaced."""
+    items = {n: prose(600 + n, n) for n in range(2, 15)}
+    texts = {}
+    for n, item in items.items():
+        texts[n] = [*prose(700 + n, 20), *item, *prose(800 + n, 20)]
+        changed = [f"new{i}" if i in (0, n // 2)[:n // 5] else w for i, w in enumerate(item)]
+        texts[100 + n] = [*prose(900 + n, 20), *changed]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, bench).collect()}
+    assert {(n, n) for n in items} <= got
+
+
 def test_source_mix_reaches_targets(spark, none):
     r = random.Random(1)
     rows = [(i, " ".join(["w"] * r.randint(0, 400)), r.choice(["a", "b", "b", "b", "b", "c", None])) for i in range(1500)]
