@@ -8,7 +8,7 @@ argument ``"$<id>"`` stands for the result of the call with that id.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.session import checkpoint_dir
@@ -16,7 +16,6 @@ from gridcast.session import checkpoint_dir
 # Type names of parsed values that count as each declared parameter type.
 TYPES = {"string": "^STRING$", "integer": "^BIGINT$", "number": "^(BIGINT|DOUBLE|DECIMAL.*)$", "boolean": "^BOOLEAN$",
          "array": "^ARRAY.*$", "object": "^OBJECT.*$"}
-MAX_CHAIN = 50      # calls that build on each other; longer chains count as circular
 
 
 def _argument_problems(arguments: Column, parameters: Column) -> Column:
@@ -36,23 +35,35 @@ def _argument_problems(arguments: Column, parameters: Column) -> Column:
 
 
 def _ordered(calls: DataFrame) -> DataFrame:
-    """Add ``place`` (turn, depth) to calls: never before a call whose result they use; null if circular."""
-    needs = calls.select("conv_id", "id", F.explode(F.array_distinct("uses")).alias("used"))
-    placed = calls.select("conv_id", "id", "turn", F.struct(F.greatest("turn", F.coalesce("answered", "turn")).alias("turn"),
-                                                            F.lit(0).alias("depth")).alias("place")).checkpoint()
-    for _ in range(MAX_CHAIN):
-        before = placed.select("conv_id", F.col("id").alias("used"), F.col("place").alias("earlier"))
-        latest = needs.join(before, ["conv_id", "used"]).groupBy("conv_id", "id").agg(F.max("earlier").alias("earlier"))
-        moved = (placed.join(latest, ["conv_id", "id"], "left")
-                 .withColumn("next", F.when(F.col("earlier") >= F.col("place"), F.struct(
-                     F.col("earlier.turn").alias("turn"), (F.col("earlier.depth") + 1).alias("depth")))
-                     .otherwise(F.col("place")))).checkpoint()
-        changed = moved.where("next <> place")
-        placed = moved.select("conv_id", "id", "turn", F.col("next").alias("place"))
-        if changed.isEmpty():
-            return placed.drop("turn")
-    return (placed.join(changed.select("conv_id", "id", F.lit(True).alias("circular")), ["conv_id", "id"], "left")
-            .select("conv_id", "id", F.when(F.col("circular").isNull(), F.col("place")).alias("place")))
+    """``place`` (turn, depth) of calls: never before a call whose result they use; null if circular.
+
+    Round by round, the calls of a conversation are placed whose needs all have
+    a place. What is left when a round places none depends on a circle.
+    """
+    own = F.struct(F.greatest("turn", F.coalesce("answered", "turn")).alias("turn"), F.lit(0).alias("depth"))
+    numbered = calls.select("conv_id", "id", "uses", own.alias("own"),
+                            (F.row_number().over(Window.partitionBy("conv_id").orderBy("id")) - 1).alias("n"))
+    needs = (numbered.select("conv_id", "n", F.explode(F.array_distinct("uses")).alias("used"))
+             .join(numbered.select("conv_id", F.col("id").alias("used"), F.col("n").alias("need")), ["conv_id", "used"])
+             .groupBy("conv_id", "n").agg(F.collect_list("need").alias("needs")))
+    grouped = (numbered.join(needs, ["conv_id", "n"], "left").groupBy("conv_id")
+               .agg(F.array_sort(F.collect_list(F.struct("n", "id", "own", F.coalesce("needs", F.array().cast("array<int>")).alias("needs"))))
+                    .alias("calls")))
+    latest = "array_max(transform(c.needs, k -> get(s.places, k)))"
+    places = F.expr(f"""
+        aggregate(sequence(1, size(calls)),
+            named_struct('places', transform(calls, c -> if(c.n < 0, c.own, null)), 'open', size(calls), 'done', false),
+            (s, i) -> if(s.done, s, transform(
+                array(transform(calls, c -> CASE
+                    WHEN get(s.places, c.n) IS NOT NULL THEN get(s.places, c.n)
+                    WHEN exists(c.needs, k -> get(s.places, k) IS NULL) THEN null
+                    WHEN {latest} >= c.own THEN named_struct('turn', {latest}.turn, 'depth', {latest}.depth + 1)
+                    ELSE c.own END)),
+                p -> named_struct('places', p, 'open', size(filter(p, x -> x IS NULL)),
+                                  'done', size(filter(p, x -> x IS NULL)) IN (0, s.open)))[0])).places""")
+    return (grouped.withColumn("places", places)
+            .select("conv_id", F.explode(F.expr("transform(calls, c -> named_struct('id', c.id, 'place', get(places, c.n)))")).alias("c"))
+            .select("conv_id", "c.id", "c.place"))
 
 
 def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:

@@ -30,3 +30,13 @@ def test_calls_are_linked_checked_and_ordered(spark):
     second = {m.get("id"): m for m in json.loads(got[2].messages)}
     assert second["p"]["problems"] == ["missing q"] and second["q"]["problems"] == ["unknown tool"] and got[2].n_unanswered == 2
     assert all("circular" in m["problems"] for m in json.loads(got[3].messages))
+
+
+def test_long_chains_are_ordered(spark):
+    """Sixty calls of one turn, each listed before the one it uses."""
+    calls = [{"id": f"c{i}", "name": "find", "arguments": {"q": f"$c{i - 1}" if i else "z"}} for i in reversed(range(60))]
+    turns = spark.createDataFrame([(1, 0, "assistant", json.dumps({"tool_calls": calls}))], "conv_id long, turn int, role string, text string")
+    tools = spark.createDataFrame([("find", "q", "string", True)], "tool string, name string, type string, required boolean")
+    got = link_tool_calls(turns, tools).first()
+    assert [m["id"] for m in json.loads(got.messages)] == [f"c{i}" for i in range(60)]
+    assert got.n_invalid == 0
