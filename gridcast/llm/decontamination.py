@@ -5,6 +5,7 @@ a stretch still matches when skipped words were replaced. Benchmark items and
 documents are hashed under every mask at every position and joined on the
 hashes. Around each hit the item is laid over the document word by word, and
 the best stretch with at least four equal words in five counts as the overlap.
+Where that is too short, the whole item counts if four in five of its words are equal.
 
 Short items have masks of their own length, which together find every copy with
 at least four equal words in five.
@@ -99,10 +100,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 ELSE named_struct('score', 0, 'from', i + 1, 'equal', 0,
                     'best', s.best, 'start', s.start, 'end', s.end, 'n_equal', s.n_equal) END)""")
     size = F.size("item")
-    found = (laid.select("doc_id", "item_id", "shift", size.alias("size"), stretch.alias("s"))
+    equal = F.expr("size(filter(item, (w, i) -> i + shift >= 0 AND get(words, i + shift) <=> w))")
+    long_enough = F.col("s.end") - F.col("s.start") >= F.least(F.lit(MIN_OVERLAP), F.col("size"))
+    # The part of the whole item that lies within the document.
+    whole = F.struct(F.greatest(-F.col("shift"), F.lit(0)).alias("start"), F.least("size", F.col("n_doc") - F.col("shift")).alias("end"),
+                     F.col("equal").alias("n_equal"))
+    found = (laid.select("doc_id", "item_id", "shift", size.alias("size"), F.size("words").alias("n_doc"), equal.alias("equal"),
+                         stretch.alias("s"))
+             .where(long_enough | ((MISMATCH_COST + 1) * F.col("equal") >= MISMATCH_COST * F.col("size")))
+             .withColumn("s", F.when(long_enough, F.struct("s.start", "s.end", "s.n_equal")).otherwise(whole))
              .select("doc_id", "item_id", (F.col("s.end") - F.col("s.start")).alias("n_words"), F.col("s.n_equal").alias("n_equal"),
-                     (F.col("shift") + F.col("s.start")).alias("start"), "size")
-             .where(F.col("n_words") >= F.least(F.lit(MIN_OVERLAP), F.col("size"))))
+                     (F.col("shift") + F.col("s.start")).alias("start"), "size"))
     return (found.groupBy("doc_id", "item_id")
             .agg(F.max(F.struct("n_equal", "n_words", (-F.col("start")).alias("before"), "size")).alias("m"))
             .select("doc_id", "item_id", (-F.col("m.before")).alias("start"), "m.n_words", "m.n_equal",

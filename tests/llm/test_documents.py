@@ -138,6 +138,15 @@ def test_benchmark_overlaps_tolerate_a_replaced_word(spark, none):
     assert decontamination.benchmark_overlaps(none, bench).count() == 0
 
 
+def test_benchmark_items_are_found_with_any_one_word_replaced(spark):
+    items = {n: prose(1000 + n, n) for n in (15, 16, 17)}
+    docs = spark.createDataFrame([(100 * n + i, " ".join([*prose(1100, 20), *item[:i], "replaced", *item[i + 1:], *prose(1200, 20)]))
+                                  for n, item in items.items() for i in range(n)], "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, bench).collect()}
+    assert got == {(100 * n + i, n) for n in items for i in range(n)}
+
+
 def test_short_benchmark_items_are_found(spark):
     """Every length up to fourteen words: an exact copy, and one with a fifth of the words replaced."""
     items = {n: prose(600 + n, n) for n in range(2, 15)}
@@ -150,6 +159,7 @@ def test_short_benchmark_items_are_found(spark):
     bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, bench).collect()}
     assert {(n, n) for n in items} <= got
+    assert {(100 + n, n) for n in items} <= got
 
 
 def test_source_mix_reaches_targets(spark, none):
