@@ -1,7 +1,7 @@
 """Personal data in texts: fixed forms, and identifiers found by the company they keep.
 
 E-mail and IP addresses, card and phone numbers are found by their form. They
-then serve as seeds: the two words before them are patterns, and every other
+then all serve as seeds: the two words before them are patterns, and every other
 number-like word that follows a pattern is an instance of it. Scores flow back
 and forth between patterns and instances for a few rounds; what stands behind a
 pattern that ends up confident is reported as ``id``.
@@ -46,13 +46,17 @@ def locate(text: Column, pattern: str, hint: str, context: bool = False) -> Colu
         start = s["at"] + F.length(x["gap"])
         end = start + F.length(x["hit"])
         fields = [start.alias("start"), end.alias("end"), x["hit"].alias("value")]
+        state = [F.coalesce(end, start).alias("at")]
         if context:
-            fields.insert(2, F.right(x["gap"], F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(F.coalesce(end, start).alias("at"),
-                        F.when(x["hit"].isNull(), s["found"]).otherwise(F.concat(s["found"], F.array(F.struct(*fields)))).alias("found"))
+            before = F.right(F.concat(s["tail"], F.right(x["gap"], F.lit(CONTEXT_CHARS))), F.lit(CONTEXT_CHARS))
+            fields.insert(2, before.alias("before"))
+            state.append(F.right(F.concat(before, F.coalesce(x["hit"], F.lit(""))), F.lit(CONTEXT_CHARS)).alias("tail"))
+        return F.struct(*state, F.when(x["hit"].isNull(), s["found"]).otherwise(
+            F.concat(s["found"], F.array(F.struct(*fields)))).alias("found"))
 
     nothing = F.array().cast(kind)
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), nothing.alias("found")), step)["found"]
+    tail = [F.lit("").alias("tail")] if context else []
+    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), *tail, nothing.alias("found")), step)["found"]
     return F.when(text.rlike(hint), found).otherwise(nothing)
 
 
@@ -113,19 +117,23 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", *[locate(text, p, _HINTS[k]).alias(k) for k, p in PATTERNS.items()],
+    found = docs.select("doc_id", *[locate(text, p, _HINTS[k], context=True).alias(k) for k, p in PATTERNS.items()],
                         locate(text, _CANDIDATE, "[0-9]", context=True).alias("_near"))
     found = found.select("doc_id", *[_valid_only(kind).alias(kind) for kind in PATTERNS], "_near")
-    base = F.concat(*PATTERNS)
 
-    def candidate(x: Column) -> Column:
-        before = F.array_remove(F.split(F.lower(x["before"]), r"\s+"), "")
+    def instance(x: Column, seed: bool) -> Column:
+        # Words before the one that the instance stands in.
+        before = F.array_remove(F.split(F.lower(F.regexp_replace(x["before"], r"(?<!\S)\S+$", "")), r"\s+"), "")
         pattern = F.when(F.size(before) >= CONTEXT_WORDS, F.array_join(F.slice(before, -CONTEXT_WORDS, CONTEXT_WORDS), " "))
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"), pattern.alias("pattern"),
-                        F.exists("_base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"])).alias("seed"))
+                        F.lit(seed).alias("seed"))
 
+    unknown = F.filter("_near", lambda x: ~F.exists("_base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"])))
+    near = F.concat(F.transform("_base", lambda x: instance(x, True)), F.transform(unknown, lambda x: instance(x, False)))
     # Kept without texts; the row number ties spans to rows whatever their doc_id.
-    found = (found.withColumn("_base", base).withColumn("_near", F.transform("_near", candidate)).drop("_base")
+    found = (found.withColumn("_base", F.concat(*PATTERNS)).withColumn("_near", near).drop("_base")
+             .withColumns({kind: F.transform(kind, lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value")))
+                           for kind in PATTERNS})
              .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
     near = found.select("_row", F.explode("_near").alias("c")).select("_row", "c.*").where("pattern IS NOT NULL")
     patterns = broadcast_if_small(confident_patterns(near))

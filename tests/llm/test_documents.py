@@ -300,3 +300,13 @@ def test_segments_round_trip_and_notice_damage():
     with pytest.raises(ValueError):
         decode_segment(bytes(damaged))
     assert hashlib.sha256(data).digest() == hashlib.sha256(encode_segment(ids, np.array([5]), np.array([n]))).digest()
+
+
+def test_identifiers_are_learned_from_addresses_without_digits(spark):
+    """Made-up addresses and identifiers; the last text has one identifier right behind another."""
+    names = ["ann", "bob", "cleo", "dan", "eve", "finn", "gus", "hal", "ida", "jon", "kim", "leo"]
+    texts = [f"please write to {n}@example.com today" for n in names] + ["please write to AB-1234 today", "see 77 write to CD-5678 EF-9 to"]
+    texts += [f"then 5 {n}@example.org" for n in names] + ["then 5 GH-42"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [x.value for x in r.id] for r in personal_data.find_personal_data(docs).collect() if r.id}
+    assert got == {12: ["AB-1234"], 13: ["CD-5678"], 26: ["GH-42"]}
