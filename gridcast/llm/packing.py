@@ -13,6 +13,7 @@ fits in whole, or, once the gaps add up to a sequence, by cutting one up.
 from __future__ import annotations
 
 import os
+import re
 import struct
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridcast.llm.documents import read_documents
+from gridcast.llm.pieces import LATIN, byte_letters
 
 SEQUENCE_TOKENS = 4096
 CLASSES = 16        # all documents shorter than a sixteenth of a sequence share the last class
@@ -33,19 +35,32 @@ MAX_WORDS = 1_000_000   # distinct words a worker remembers before it starts afr
 BATCH_BYTES = 1 << 23
 
 
+# How the tokenizer divides a word of common characters, once in lower case.
+_PLAIN = re.compile(f"[!-~{LATIN}]+")
+_PARTS = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LATIN}]+|[0-9]|[^{LATIN}0-9]+")
+
+
 class WordEncoder(dict):
-    """Token ids, as bytes, of every word, for tokenizers that drop white space between words."""
+    """Token ids, as bytes, of every word, for tokenizers that ignore case and drop white space between words."""
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model, self.letters = self.tokenizer.model, byte_letters()
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= MAX_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        text = word.decode()
+        if word.isalpha():  # ASCII letters only
+            ids = [token.id for token in self.model.tokenize(text.lower())]
+        elif "<|" in text or not _PLAIN.fullmatch(text):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:  # the same without the work around the model
+            ids = [token.id for part in _PARTS.findall(text.lower())
+                   for token in self.model.tokenize(part.encode().decode("latin-1").translate(self.letters))]
         self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 

@@ -31,9 +31,9 @@ def split_pieces(text: str) -> list[str]:
 
 
 # The split of byte-level BPE, on characters whose classes every Unicode version agrees on.
-_LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
-_PLAIN = re.compile(rf"[\n !-~{_LATIN}]*")
-_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{_LATIN}]+| ?[0-9]+| ?[^\s{_LATIN}0-9]+|\s+(?!\S)|\s+")
+LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN = re.compile(rf"[\n !-~{LATIN}]*")
+_PARTS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s{LATIN}0-9]+|\s+(?!\S)|\s+")
 
 
 def count_pre_tokens(text: str) -> Counter[str]:
@@ -47,7 +47,7 @@ def count_pre_tokens(text: str) -> Counter[str]:
     return found
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter by which byte-level vocabularies write each byte: visible Latin-1 stays, the rest follows 255."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in visible]
@@ -75,7 +75,7 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._letters = _byte_letters()
+        self._letters = byte_letters()
         direct = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, ByteLevel)
         encode = self._encode_direct if direct else self._encode
         self._ids = _Pieces(encode, lambda ids: struct.pack(f"<{len(ids)}I", *ids))

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from gridcast.llm.packing import CLASSES, END_ID, LEAST_GAP, HarmonicPacker, pack_documents
+from gridcast.llm.packing import CLASSES, END_ID, LEAST_GAP, HarmonicPacker, WordEncoder, pack_documents
 
 SCHEMA = "doc_id long, text string, sequence_id string, ids int"
 
@@ -69,5 +69,16 @@ def test_pieces_hold_the_ids_of_the_tokenizer(spark, tokenizer_path):
     assert all(p.doc_tokens >= p.start + p.length for p in pieces)
 
 
+def test_words_of_all_kinds(tokenizer_path):
+    encoder, tokenizer = WordEncoder(tokenizer_path), Tokenizer.from_file(tokenizer_path)
+    r = random.Random(2)
+    signs = "".join(map(chr, [*range(33, 127), *range(161, 383)])) + "'s'll<|\u0301日Σ"
+    for _ in range(20_000):
+        word = "".join(r.choice(signs) for _ in range(r.randint(1, 8)))
+        if word.split() == [word]:
+            want = tokenizer.encode(word, add_special_tokens=False).ids
+            assert encoder.encode(word) == np.array(want, "<u4").tobytes(), word
+
+
 def test_empty_table(spark, tokenizer_path):
     assert pack_documents(spark.createDataFrame([], SCHEMA), tokenizer_path).collect() == []
