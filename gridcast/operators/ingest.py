@@ -94,24 +94,27 @@ def canonical_supply_label(col: str = "ForecastType"):
     return out
 
 
+def normalize_supply(supply: DataFrame) -> DataFrame:
+    """Normalise zone codes and technology labels of landed supply forecasts."""
+    return supply.withColumns({"PriceArea": normalize_zone("PriceArea"),
+                               "ForecastType": canonical_supply_label()})
+
+
+def _freshest_filled(rows: DataFrame) -> DataFrame:
+    """Per zone the freshest value column that holds any value."""
+    choice = F.coalesce(*[F.when(F.count(c) > 0, F.lit(c)) for c in SUPPLY_PREFERENCE])
+    return rows.groupBy("PriceArea").agg(choice.alias("ValueColumn"))
+
+
 def clean_supply(supply: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Supply forecasts -> one value per zone, technology and hour.
 
     Per zone one value column is chosen over all its rows: the freshest
     vintage that holds any value (a per-zone choice, not a row-wise coalesce).
     """
-    norm = supply.withColumns({"PriceArea": normalize_zone("PriceArea"),
-                               "ForecastType": canonical_supply_label()})
-    known, unknown = split_known(norm, zones, "PriceArea", "unknown_zone")
-    filled = known.groupBy("PriceArea").agg(
-        *[F.count(c).alias(f"_n_{c}") for c in SUPPLY_PREFERENCE])
-    choice = F.lit(None).cast("string")
-    for c in reversed(SUPPLY_PREFERENCE):
-        choice = F.when(F.col(f"_n_{c}") > 0, F.lit(c)).otherwise(choice)
-    chosen = filled.select("PriceArea", choice.alias("ValueColumn"))
-    value = F.lit(None).cast("double")
-    for c in SUPPLY_PREFERENCE:
-        value = F.when(F.col("ValueColumn") == c, F.col(c)).otherwise(value)
+    known, unknown = split_known(normalize_supply(supply), zones, "PriceArea", "unknown_zone")
+    chosen = _freshest_filled(known)
+    value = F.coalesce(*[F.when(F.col("ValueColumn") == c, F.col(c)) for c in SUPPLY_PREFERENCE])
     rows = (known.join(F.broadcast(chosen), "PriceArea")
             .withColumn("SupplyMWh", value)
             .where(F.col("SupplyMWh").isNotNull()))
@@ -122,6 +125,30 @@ def clean_supply(supply: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFr
     return clean, unknown
 
 
+def supply_candidates(supply: DataFrame) -> DataFrame:
+    """Normalised supply rows as merge candidates: each value column with what ranks it.
+
+    Which column counts is known only once all rows of a zone are, so all of them are kept.
+    """
+    return supply.select("PriceArea", "ForecastType", "HourUTC", F.to_date("HourUTC").alias("DayUTC"), *[
+        F.when(F.col(c).isNotNull(), F.struct("TimestampUTC", F.col(c).alias("SupplyMWh"), "HourDK")).alias(c)
+        for c in SUPPLY_PREFERENCE])
+
+
+def reduce_supply(candidates: DataFrame) -> DataFrame:
+    """One row per zone, technology and hour: of each value column the latest value."""
+    return candidates.groupBy("PriceArea", "ForecastType", "HourUTC", "DayUTC").agg(
+        *[F.max(c).alias(c) for c in SUPPLY_PREFERENCE])
+
+
+def current_supply(merged: DataFrame) -> DataFrame:
+    """The clean supply table from merged rows that keep all value columns."""
+    chosen = _freshest_filled(merged)
+    best = F.coalesce(*[F.when(F.col("ValueColumn") == c, F.col(c)) for c in SUPPLY_PREFERENCE])
+    return (merged.join(F.broadcast(chosen), "PriceArea").withColumn("_best", best).where(F.col("_best").isNotNull())
+            .select("PriceArea", "ForecastType", "HourUTC", "_best.HourDK", "_best.SupplyMWh", "ValueColumn"))
+
+
 def weather_candidates_from_actuals(actuals: DataFrame) -> DataFrame:
     """Historical observations as merge candidates: fetched before any reply
     (null FetchedUTC), and CET ranked over CEST for the repeated autumn hour."""

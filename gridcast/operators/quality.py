@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcast.functions.text import normalize_zone
+from gridcast.functions.timeutil import add_hours
 from gridcast.operators.dedup import bounded_broadcast
 
 # Business keys of the landing tables, as landed (no normalisation).
@@ -53,3 +54,20 @@ def duplicate_stats(df: DataFrame, source_table: str, keys: list[str]) -> DataFr
 
 def zone_key(col: str = "PriceArea"):
     return normalize_zone(col)
+
+
+def missing_ranges(hours: DataFrame) -> DataFrame:
+    """Unbroken runs of missing hours per ``feed`` and ``series``, given the hours that are there (``HourUTC``).
+
+    A series is checked from its own first hour to the last hour of any series
+    of its feed. Repeated rows change nothing; a series without gaps gives no row.
+    """
+    present = hours.distinct()
+    ends = present.groupBy("feed").agg(add_hours(F.max("HourUTC"), 1).alias("_end"))
+    following = F.lead("HourUTC").over(Window.partitionBy("feed", "series").orderBy("HourUTC"))
+    gaps = (present.withColumn("_next", following).join(ends, "feed")
+            .select("feed", "series", add_hours("HourUTC", 1).alias("GapStartUTC"),
+                    F.coalesce("_next", "_end").alias("GapEndUTC"))
+            .where("GapEndUTC > GapStartUTC"))
+    length = F.expr("extract(DAY FROM GapEndUTC - GapStartUTC) * 24 + extract(HOUR FROM GapEndUTC - GapStartUTC)")
+    return gaps.withColumn("n_hours", length.cast("long"))

@@ -86,13 +86,13 @@ def daily_consumption(consumption: DataFrame) -> DataFrame:
                  F.count("ConsumptionkWh").alias("n_readings")))
 
 
-def daily_system_consumption(consumption: DataFrame, n_days: int = 60
+def daily_system_consumption(consumption: DataFrame, n_days: int | None = 60
                              ) -> tuple[DataFrame, DataFrame]:
     """Last ``n_days`` daily system totals (MWh) per zone -> (rows, errors).
 
     With more than one reading per day on median the day's value is the sum;
     for daily cadence it is the day's earliest reading. Zones with fewer than
-    ``n_days`` dates give no rows and one error row each.
+    ``n_days`` dates give no rows and one error row each; None takes every date.
     """
     first = F.min(F.struct("TimeUTC", "ConsumptionkWh")).getField("ConsumptionkWh")
     days = (consumption.where(F.col("ConsumptionkWh").isNotNull())
@@ -103,16 +103,16 @@ def daily_system_consumption(consumption: DataFrame, n_days: int = 60
         F.percentile("n", 0.5).alias("median_n"), F.count("*").alias("n_dates"))
     w = Window.partitionBy("PriceArea").orderBy(F.col("Date").desc())
     value = F.when(F.col("median_n") > 1, F.col("total")).otherwise(F.col("first"))
-    enough = zones.where(F.col("n_dates") >= n_days)
-    rows = (days.join(F.broadcast(enough), "PriceArea")
-            .withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") <= n_days)
+    rows = days.join(zones if n_days is None else zones.where(F.col("n_dates") >= n_days), "PriceArea")
+    if n_days is not None:
+        rows = rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n_days)
+    rows = (rows
             .select("PriceArea", "Date", (value / 1000.0).alias("SystemMWh")))
-    errors = (zones.where(F.col("n_dates") < n_days)
+    errors = (zones.where(F.col("n_dates") < (n_days or 0))
               .select("PriceArea", "n_dates",
                       F.format_string("zone %s has %d daily values, %d needed",
                                       F.col("PriceArea"), F.col("n_dates"),
-                                      F.lit(n_days)).alias("error")))
+                                      F.lit(n_days or 0)).alias("error")))
     return rows, errors
 
 

@@ -15,29 +15,25 @@ DEFAULT_SORT = [("DayAheadPriceDKK", "desc"), ("PriceArea", "asc"), ("TimeUTC",
 DEFAULT_SPAN = dt.timedelta(days=365)
 
 
-def default_range(prices: DataFrame) -> tuple[dt.datetime, dt.datetime]:
-    """``[end - 365 days, end)`` with ``end`` one hour after the newest record.
+def default_end(prices: DataFrame) -> dt.datetime:
+    """One hour after the newest record.
 
     The bound is one scalar; bringing it to the driver turns it into a literal
     that the Parquet scan can use for row-group pruning.
     """
     newest = prices.agg(F.max("TimeUTC")).first()[0]
-    if newest is None:
-        end = dt.datetime(1970, 1, 1)
-    else:
-        end = newest + dt.timedelta(hours=1)
-    return end - DEFAULT_SPAN, end
+    return dt.datetime(1970, 1, 1) if newest is None else newest + dt.timedelta(hours=1)
 
 
 def price_slice(prices: DataFrame, start: dt.datetime | None = None,
                 end: dt.datetime | None = None, zones: Sequence[str] = (),
                 columns: Sequence[str] | None = None) -> DataFrame:
     """Records with ``start <= TimeUTC < end`` in the listed zones (empty: all),
-    projected to ``columns`` plus PriceArea and TimeUTC; an unknown column raises."""
-    if start is None or end is None:
-        d_start, d_end = default_range(prices)
-        start = d_start if start is None else start
-        end = d_end if end is None else end
+    projected to ``columns`` plus PriceArea and TimeUTC; an unknown column raises.
+
+    Without ``start`` the range is the year before ``end``."""
+    end = default_end(prices) if end is None else end
+    start = end - DEFAULT_SPAN if start is None else start
     cond = (F.col("TimeUTC") >= F.lit(start).cast("timestamp_ntz")) & \
            (F.col("TimeUTC") < F.lit(end).cast("timestamp_ntz"))
     codes = sorted({"".join(z.split()).upper() for z in zones})

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcast.operators import ingest
 from gridcast.plans.common import output_path, write_table
 from gridcast.sources.feeds import flatten_market_pages, flatten_weather_payloads
+from gridcast.sources.price_files import read_price_files, type_price_rows
 from gridcast.sources.tables import read_table
 
 
@@ -23,6 +25,23 @@ def ingest_spot_prices(spark: SparkSession, data_dir: str, output_dir: str | Non
     return write_table(clean, output_path(spark, data_dir, "spot_prices_clean", output_dir))
 
 
+def ingest_price_csv_files(spark: SparkSession, folder: str, zones: DataFrame, output_dir: str | None = None
+                           ) -> DataFrame:
+    """Clean day-ahead prices from CSV files with headers of their own: one current row per (PriceArea, TimeUTC).
+
+    Writes ``price_files_clean``, ``price_files_quarantine`` (rows without a
+    readable time or a known zone) and ``price_files_rejected`` (files without a
+    known zone, time or price column), each with the reason.
+    """
+    rows, rejected = read_price_files(spark, folder)
+    typed = type_price_rows(rows)
+    clean, unknown = ingest.clean_spot_prices(typed.where("TimeUTC IS NOT NULL"), zones)
+    untimed = typed.where("TimeUTC IS NULL").withColumn("reason", F.lit("unreadable_time"))
+    write_table(rejected, output_path(spark, folder, "price_files_rejected", output_dir))
+    write_table(unknown.unionByName(untimed), output_path(spark, folder, "price_files_quarantine", output_dir))
+    return write_table(clean, output_path(spark, folder, "price_files_clean", output_dir))
+
+
 def ingest_consumption(spark: SparkSession, data_dir: str, output_dir: str | None = None
                        ) -> DataFrame:
     """Clean consumption: one current reading per (GridArea, TimeUTC), partitioned by Date."""

@@ -7,8 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcast.functions.timeutil import hour_floor
 from gridcast.operators import profiles as pf
 from gridcast.operators import quality as qa
+from gridcast.plans.common import clean_consumption, clean_prices, clean_supply
 from gridcast.sources.feeds import flatten_market_pages, flatten_weather_payloads
 from gridcast.sources.schemas import ACTUAL_VARIABLES, SCHEMAS
 from gridcast.sources.tables import read_table
@@ -59,3 +61,14 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = [qa.duplicate_stats(read_table(spark, data_dir, t), t, keys)
              for t, keys in qa.LANDING_KEYS.items()]
     return reduce(DataFrame.unionByName, parts)
+
+
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time ranges missing from the clean prices, readings and supply forecasts, to fetch them again."""
+    prices = clean_prices(spark, data_dir).where("DayAheadPriceDKK IS NOT NULL")
+    feeds = [("spot_prices", prices, "PriceArea", "TimeUTC"),
+             ("consumption", clean_consumption(spark, data_dir), "GridArea", "TimeUTC"),
+             ("supply_forecasts", clean_supply(spark, data_dir), "concat(PriceArea, '/', ForecastType)", "HourUTC")]
+    return qa.missing_ranges(reduce(DataFrame.unionByName, [
+        rows.select(F.lit(feed).alias("feed"), F.expr(series).alias("series"), hour_floor(time).alias("HourUTC"))
+        for feed, rows, series, time in feeds]))
