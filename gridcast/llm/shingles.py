@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 _GAP = np.zeros(256, bool)
 _GAP[[32, *range(9, 14)]] = True
@@ -60,12 +61,12 @@ def shingle_hashes(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[n
     return out, number
 
 
-def shingle_sets(texts: list[str | None], width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
+def shingle_sets(texts: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Sorted distinct shingle hashes per text, in chunks of (index of the first text, sets)."""
     chunk: list[bytes] = []
     size = start = 0
     for i, text in enumerate(texts):
-        chunk.append((text or "").encode("utf-8", "replace"))
+        chunk.append((text.as_py() or "").encode("utf-8", "replace"))
         size += len(chunk[-1])
         if size >= CHUNK_BYTES or i == len(texts) - 1:
             hashes, number = shingle_hashes(*word_hashes(chunk), width)
