@@ -56,9 +56,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     chance = F.pmod(F.xxhash64("doc_id", F.lit("round")), F.lit(1_000_000)) / 1_000_000
     copies = (mix_sources(docs).where("size > 0").groupBy("doc_id")
               .agg(F.floor(F.sum("taken") / F.sum("size") + chance).cast("int").alias("_copies"))
-              .where("_copies > 0").withColumnRenamed("doc_id", "_id"))
-    return (docs.join(broadcast_if_small(copies), F.col("doc_id").eqNullSafe(F.col("_id")))
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
+              .where("_copies > 0"))
+    taken = broadcast_if_small(copies).alias("taken")
+    return (docs.alias("docs").join(taken, F.col("docs.doc_id").eqNullSafe(F.col("taken.doc_id")))
+            .select("docs.*", F.explode(F.sequence(F.lit(1), "taken._copies"))).select("docs.*"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

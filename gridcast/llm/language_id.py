@@ -24,7 +24,8 @@ FEATURES = 1 << 12
 TRAINING_DOCUMENTS = 1000  # per language, on average: the bound of the training sample
 UNDETERMINED = "und"
 HELD_OUT_FOLDS = 5
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
+_BATCH = 64
 
 # Letters keep their byte, capitals in lower case; all other ASCII is a gap.
 _FOLD = np.array([b if b >= 128 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], np.uint32)
@@ -34,10 +35,10 @@ def trigram_counts(texts: list[str]) -> np.ndarray:
     """One row per text: square roots of its hashed trigram counts, scaled to length 1."""
     data = [b"  " + t.encode("utf-8", "replace") for t in texts]
     lengths = np.array([len(d) for d in data])
-    codes = _FOLD[np.frombuffer(b"".join(data), np.uint8)]
+    codes = _FOLD[np.frombuffer(b"".join([*data, b"  "]), np.uint8)]
     grams = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA77) + codes[2:] * np.uint32(0xC2B2AE3D)
     grams = ((grams ^ (grams >> np.uint32(15))) * np.uint32(0x27D4EB2F)) >> np.uint32(20)
-    row = np.repeat(np.arange(len(texts)) * FEATURES, lengths)[:-2]
+    row = np.repeat(np.arange(len(texts)) * FEATURES, lengths)
     x = np.sqrt(np.bincount(row + grams, minlength=len(texts) * FEATURES).reshape(len(texts), FEATURES))
     return (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
@@ -129,7 +130,7 @@ def detect_language(text: Column, model: LanguageModel | None) -> Column:
             for i, text in enumerate(texts):
                 chunk.append(text or "")
                 size += len(chunk[-1])
-                if size > _CHUNK or len(chunk) == 256 or i == len(texts) - 1:
+                if size > _CHUNK or len(chunk) == _BATCH or i == len(texts) - 1:
                     b, s = model.predict(chunk)
                     best.append(b)
                     score.append(s)
