@@ -123,11 +123,11 @@ def token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     own = F.when(F.col("piece").isNull(), F.col("n")).otherwise(F.col("n") * F.coalesce("tokens", F.lit(0)))
     near = (piece_frequencies(docs, tokenizer_path).join(common, "piece", "left").groupBy("key", "doc_id", "n_bytes")
             .agg(F.sum(own).alias("tokens"), F.count_if(F.col("piece").isNull()).alias("rows")))
-    far = (piece_frequencies(docs).select("key", "piece", "n").join(common, "piece", "left_anti").join(rare, "piece")
-           .groupBy("key").agg(F.sum(F.col("n") * F.col("tokens")).alias("tokens")))
+    far = (piece_frequencies(docs).select("key", "doc_id", "piece", "n").join(common, "piece", "left_anti").join(rare, "piece")
+           .groupBy("key", "doc_id").agg(F.sum(F.col("n") * F.col("tokens")).alias("tokens")))
     # Repeated rows were counted together.
-    return (near.unionByName(far, allowMissingColumns=True).groupBy("key")
-            .agg(*[F.max(c).alias(c) for c in ("doc_id", "n_bytes", "rows")], F.sum("tokens").alias("tokens"))
+    return (near.unionByName(far, allowMissingColumns=True).groupBy("key", "doc_id")
+            .agg(*[F.max(c).alias(c) for c in ("n_bytes", "rows")], F.sum("tokens").alias("tokens"))
             .select("doc_id", "n_bytes", (F.col("tokens") / F.col("rows")).cast("long").alias("n_tokens"),
                     F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("_row")).drop("_row"))
 
