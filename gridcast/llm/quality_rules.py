@@ -25,8 +25,6 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 
 THRESHOLDS = 24         # candidate thresholds per statistic, at even quantiles
-MAX_RULES = 8
-MAX_CONDITIONS = 3
 MIN_PRECISION = 0.95    # of a rule on the labelled documents held back for pruning
 MIN_COVERED = 5         # bad documents a rule must find while growing
 
@@ -145,11 +143,11 @@ def learn_rules(labelled: DataFrame, fold: Column) -> list[Rule]:
 
     rules: list[Rule] = []
     left = rows
-    while len(rules) < MAX_RULES:
+    while True:
         grow, prune = left.where("_grow"), left.where("NOT _grow")
         rule: Rule = ()
         best = 0.0
-        while len(rule) < MAX_CONDITIONS:
+        while True:
             data = grow.where(_holds(rule)) if rule else grow
             usable = [(precision(f), f[0], c) for c, f in candidates(data) if f[0] >= MIN_COVERED]
             top = max(usable, key=lambda u: u[:2], default=(0.0,))
@@ -182,7 +180,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = (read_documents(spark, data_dir, "labels").groupBy("doc_id")
               .agg((F.min("quality") == 0).alias("bad")))
     checkpoint_dir(spark)
-    stats = text_statistics(read_documents(spark, data_dir)).drop("lang", "source", "n_chars").checkpoint()
+    stats = text_statistics(read_documents(spark, data_dir).select("doc_id", "text")).checkpoint()
     rules = learn_rules(stats.where(~base_failed()).join(labels, "doc_id"), F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)))
     return (stats.withColumn("base_failed", base_failed()).withColumn("rule", matched_rule(rules))
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
