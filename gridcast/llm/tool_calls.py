@@ -77,14 +77,17 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     in favour of the earliest. Results without a call are only counted, as are
     calls without a result or to unknown tools. Turns with null text have null
     content; rows without ``conv_id`` or ``turn`` are left out. A tool-call
-    text that is no valid JSON stays an ordinary message.
+    text that is no valid JSON, or lists no calls, stays an ordinary message, and
+    so does the ``content`` beside calls. A call without an id can have no
+    result; it stays in its turn with that problem.
     """
     checkpoint_dir(turns.sparkSession)
     turns = turns.where("conv_id IS NOT NULL AND turn IS NOT NULL").select("conv_id", "turn", "role", "text").distinct()
-    called = F.from_json("text", "tool_calls array<struct<id:string,name:string,arguments:variant>>")["tool_calls"]
+    called = F.from_json("text", "content string, tool_calls array<struct<id:string,name:string,arguments:variant>>")
     answered = F.from_json("text", "tool_call_id string, content variant")
-    parsed = turns.withColumn("_calls", F.when(F.col("role") == "assistant", called)).withColumn(
-        "_answer", F.when(F.col("role") == "tool", answered)).checkpoint()
+    parsed = (turns.withColumn("_called", F.when(F.col("role") == "assistant", called))
+              .withColumn("_calls", F.col("_called.tool_calls"))
+              .withColumn("_answer", F.when(F.col("role") == "tool", answered)).checkpoint())
 
     results = (parsed.where("_answer.tool_call_id IS NOT NULL")
                .select("conv_id", F.col("_answer.tool_call_id").alias("id"),
@@ -115,9 +118,13 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     call_json = F.concat(F.lit("{"), F.concat_ws(
         ",", field("arguments", F.col("arguments")), field("id", quoted(F.col("id"))), field("name", quoted(F.col("name"))),
         field("problems", F.to_json(F.array_sort("problems"))), field("result", F.col("content")), F.lit('"role":"tool_call"')), F.lit("}"))
-    spoken = parsed.where("_calls IS NULL AND _answer.tool_call_id IS NULL")
-    spoken_json = F.concat(F.lit("{"), field("content", quoted(F.col("text"))), F.lit(","), field("role", quoted(F.col("role"))), F.lit("}"))
-    rows = (placed.withColumn("problems", problems)
+    beside = F.when(F.col("_calls").isNull(), F.col("text")).when(F.size("_calls") == 0, F.coalesce("_called.content", "text"))
+    spoken = (parsed.where("_answer.tool_call_id IS NULL").withColumn("said", beside.otherwise(F.col("_called.content")))
+              .where("said IS NOT NULL OR coalesce(size(_calls), 0) <= 0"))
+    spoken_json = F.concat(F.lit("{"), field("content", quoted(F.col("said"))), F.lit(","), field("role", quoted(F.col("role"))), F.lit("}"))
+    nameless = (parsed.select("conv_id", "turn", F.explode("_calls").alias("c")).where("c.id IS NULL")
+                .select("conv_id", "turn", "c.name", F.to_json("c.arguments").alias("arguments"), F.array(F.lit("no id")).alias("problems")))
+    rows = (placed.withColumn("problems", problems).unionByName(nameless, allowMissingColumns=True)
             .select("conv_id", F.coalesce("place.turn", "turn").cast("long").alias("turn"), F.coalesce("place.depth", F.lit(0)).alias("depth"),
                     call_json.alias("json"), F.lit(1).alias("call"), F.col("answered").isNull().cast("int").alias("unanswered"),
                     (F.size("problems") > 0).cast("int").alias("invalid"), F.lit(0).alias("orphan"))

@@ -40,3 +40,15 @@ def test_long_chains_are_ordered(spark):
     got = link_tool_calls(turns, tools).first()
     assert [m["id"] for m in json.loads(got.messages)] == [f"c{i}" for i in range(60)]
     assert got.n_invalid == 0
+
+
+def test_no_turn_or_call_is_lost(spark):
+    said = ['{"tool_calls": []}', '{"tool_calls": [{"name": "find", "arguments": {"q": "z"}}]}',
+            '{"content": "let me see", "tool_calls": [{"id": "a", "name": "find", "arguments": {"q": "z"}}]}', "{}"]
+    turns = spark.createDataFrame([(1, i, "assistant", text) for i, text in enumerate(said)],
+                                  "conv_id long, turn int, role string, text string")
+    tools = spark.createDataFrame([("find", "q", "string", True)], "tool string, name string, type string, required boolean")
+    got = link_tool_calls(turns, tools).first()
+    assert [m.get("content", m.get("problems")) for m in json.loads(got.messages)] == [said[0], ["no id"], "let me see", [], "{}"]
+    assert (got.n_calls, got.n_unanswered, got.n_invalid) == (2, 2, 1)
+    assert link_tool_calls(turns.limit(0), tools).collect() == []
