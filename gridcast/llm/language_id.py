@@ -43,16 +43,15 @@ def trigram_counts(texts: list[str]) -> np.ndarray:
     return (x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def fit_svm(x: np.ndarray, positive: np.ndarray, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
-    """Weights (the last one a bias) of a linear SVM with squared hinge loss, both classes weighing the same."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
+def fit_svm(x: np.ndarray, positive: np.ndarray, negative: np.ndarray, steps: int = 150, penalty: float = 1e-4) -> np.ndarray:
+    """Weights of a linear SVM with squared hinge loss, both classes weighing the same; other rows don't count."""
     y = np.where(positive, 1.0, -1.0).astype(np.float32)
-    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1)).astype(np.float32)
+    share = (positive * 0.5 / max(positive.sum(), 1) + negative * 0.5 / max(negative.sum(), 1)).astype(np.float32)
     w = ahead = np.zeros(x.shape[1], np.float32)
     rate = 1 / (4.0 + penalty)  # rows have length sqrt(2), so the gradient changes by 4 at most
     for step in range(steps):
         slack = np.maximum(0, 1 - y * (x @ ahead))
-        new = ahead - rate * (penalty * ahead - 2 * x.T @ (share * y * slack))
+        new = ahead - rate * (penalty * ahead - 2 * (x.T @ (share * y * slack)))
         ahead, w = new + step / (step + 3) * (new - w), new
     return w
 
@@ -92,9 +91,11 @@ def fit_language_model(texts: list[str], labels: list[str]) -> LanguageModel | N
     languages = sorted(set(labels))
     if not languages:
         return None
-    x = np.vstack([trigram_counts(texts[i:i + 256]) for i in range(0, len(texts), 256)])
+    x = np.ones((len(texts), FEATURES + 1), np.float32)  # the last column gives the bias
+    for i in range(0, len(texts), _BATCH):
+        x[i:i + _BATCH, :FEATURES] = trigram_counts(texts[i:i + _BATCH])
     y = np.array([languages.index(lang) for lang in labels])
-    centres = np.array([x[y == k].mean(axis=0) for k in range(len(languages))])
+    centres = np.array([(y == k).astype(np.float32) @ x for k in range(len(languages))])[:, :FEATURES]
     family = np.arange(len(languages))
     alike = sorted(combinations(range(len(languages)), 2), key=lambda p: -(centres[p[0]] @ centres[p[1]]
                    / np.linalg.norm(centres[p[0]]) / np.linalg.norm(centres[p[1]])))
@@ -105,8 +106,8 @@ def fit_language_model(texts: list[str], labels: list[str]) -> LanguageModel | N
     family = np.unique(family, return_inverse=True)[1]
     pairs = [(a, b) for a, b in combinations(range(len(languages)), 2) if family[a] == family[b]]
     return LanguageModel(
-        languages, family, np.array([fit_svm(x, family[y] == f) for f in range(family.max() + 1)]), pairs,
-        np.array([fit_svm(x[(y == a) | (y == b)], y[(y == a) | (y == b)] == a) for a, b in pairs]))
+        languages, family, np.array([fit_svm(x, family[y] == f, family[y] != f) for f in range(family.max() + 1)]), pairs,
+        np.array([fit_svm(x, y == a, y == b) for a, b in pairs]))
 
 
 def training_sample(docs: DataFrame, per_language: int = TRAINING_DOCUMENTS) -> tuple[list[str], list[str]]:
