@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from gridcast.operators import ingest
 from gridcast.operators.dedup import split_known
-from gridcast.operators.upsert import (ledger_ids, merge_into, read_merged, record_ids,
-                                       table_exists)
+from gridcast.operators.upsert import (ledger_ids, merge_into, new_files, read_merged, record_ids,
+                                       rows_of_files, table_exists)
 from gridcast.session import checkpoint_dir, data_tag, work_dir
 from gridcast.sources.feeds import flatten_market_pages
 from gridcast.sources.schemas import SCHEMAS
@@ -38,17 +38,19 @@ def upsert_spot_prices(spark: SparkSession, data_dir: str, table_dir: str | None
                        ) -> DataFrame:
     """Merge price-feed pages into the clean price table; the latest landing wins.
 
-    The table is built from ``spot_prices`` on first use. Each run merges the
-    readable records of pages not yet in the ledger, quarantines unreadable
-    pages, unknown zones and records without a time, then records the merged
-    page ids.
+    Each run merges the ``spot_prices`` files that landed or changed since the last
+    one and the readable records of new pages, quarantines unreadable pages,
+    unknown zones and records without a time, then records what it merged.
     """
     base = table_dir or work_dir(spark, "tables", data_tag(data_dir), "spot_prices_current")
     table, ledger, quarantine = f"{base}/table", f"{base}/merged_pages", f"{base}/quarantine"
     zones = read_table(spark, data_dir, "price_zones")
-    if not table_exists(spark, table):
-        clean, _ = ingest.clean_spot_prices(read_table(spark, data_dir, "spot_prices"), zones)
+    landed = read_table(spark, data_dir, "spot_prices")
+    files = new_files(spark, landed, f"{base}/merged_files").toArrow()
+    if len(files) or not table_exists(spark, table):
+        clean, _ = ingest.clean_spot_prices(rows_of_files(landed, files.column("path").to_pylist()), zones)
         merge_into(spark, table, with_day(clean), reduce_prices_by_day, PRICE_PARTITIONS)
+        record_ids(spark.createDataFrame(files), f"{base}/merged_files")
     pages = read_table(spark, data_dir, "market_pages")
     done = ledger_ids(spark, ledger, "page_id")
     if done is not None:
@@ -68,46 +70,37 @@ def upsert_spot_prices(spark: SparkSession, data_dir: str, table_dir: str | None
     return read_merged(spark, table, ingest.PRICE_COLUMNS)
 
 
-def _watermark(spark: SparkSession, path: str):
-    if not table_exists(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max("high_water")).first()[0]
-
-
-def _record_watermark(spark: SparkSession, path: str, value) -> None:
-    spark.createDataFrame([(value,)], "high_water timestamp_ntz").write.mode("append").parquet(path)
-
-
 def incremental_consumption_merge(spark: SparkSession, data_dir: str,
                                   cutoff: dt.datetime | None = None,
                                   table_dir: str | None = None) -> DataFrame:
     """Keep the clean consumption table current by merging newly landed readings.
 
     On first use the table is built from the rows landed up to ``cutoff``
-    (default: seven days before the newest landing). Then every row landed
-    after the recorded high-water mark is merged into the day partitions
-    it touches (by UTC day), and the mark moves to the newest merged landing time.
+    (default: seven days before the newest landing), then the later ones are
+    merged. From then on every run merges the files that landed or changed since
+    the last one, whatever the landing times in them, into the day partitions
+    they touch (by UTC day).
     """
     base = table_dir or work_dir(spark, "tables", data_tag(data_dir), "consumption_current")
-    table, state = f"{base}/table", f"{base}/high_water"
+    table, ledger = f"{base}/table", f"{base}/merged_files"
     landed = read_table(spark, data_dir, "consumption")
     zones = read_table(spark, data_dir, "price_zones")
+
+    def merge(rows: DataFrame) -> None:
+        fresh, _ = ingest.clean_consumption(rows, zones)
+        merge_into(spark, table, ingest.with_utc_day(fresh), ingest.reduce_consumption_by_day, ["DayUTC"])
+
+    files = new_files(spark, landed, ledger).toArrow()
+    fresh = rows_of_files(landed, files.column("path").to_pylist())
     if not table_exists(spark, table):
-        if cutoff is None:
-            newest = landed.agg(F.max("FetchedUTC")).first()[0]
-            cutoff = newest - dt.timedelta(days=7)
-        first, _ = ingest.clean_consumption(landed.where(F.col("FetchedUTC") <= F.lit(cutoff)),
-                                            zones)
-        merge_into(spark, table, ingest.with_utc_day(first), ingest.reduce_consumption_by_day,
-                   ["DayUTC"])
-        _record_watermark(spark, state, cutoff)
-    mark = _watermark(spark, state)
-    later = landed.where(F.col("FetchedUTC") > F.lit(mark)) if mark is not None else landed
-    newest = later.agg(F.max("FetchedUTC")).first()[0]
-    if newest is not None:
-        fresh, _ = ingest.clean_consumption(later, zones)
-        merge_into(spark, table, ingest.with_utc_day(fresh), ingest.reduce_consumption_by_day,
-                   ["DayUTC"])
-        _record_watermark(spark, state, newest)
+        newest = landed.agg(F.max("FetchedUTC")).first()[0]
+        if newest is None:
+            return ingest.clean_consumption(landed, zones)[0]
+        cutoff = cutoff or newest - dt.timedelta(days=7)
+        merge(fresh.where(F.col("FetchedUTC") <= F.lit(cutoff)))
+        fresh = fresh.where(F.col("FetchedUTC") > F.lit(cutoff))
+    if len(files):
+        merge(fresh)
+        record_ids(spark.createDataFrame(files), ledger)
     return read_merged(spark, table, ingest.CONSUMPTION_COLUMNS,
                        schema=SCHEMAS["consumption"])

@@ -9,6 +9,7 @@ import random
 import pytest
 
 from gridcast.operators import ingest, upsert
+from gridcast.plans import incremental
 from gridcast.session import fresh_dir
 from gridcast.sources.schemas import SCHEMAS
 from gridcast.streaming.jobs import stream_supply_forecasts
@@ -66,3 +67,21 @@ def test_merge_is_finished_after_a_stop(spark, monkeypatch, first):
     merge([("c", 9, 1)])
     got = sorted(map(tuple, upsert.read_merged(spark, path, ["part", "key", "value"]).collect()))
     assert got == sorted([("a", 1, 7), ("a", 2, 1), ("c", 9, 9), *([] if first else [("b", 1, 1)])])
+
+
+def test_rows_that_land_late_are_merged(spark):
+    """Later files hold an older landing time for a new hour, and a correction."""
+    folder, schema = fresh_dir(spark, "landing"), SCHEMAS["consumption"]
+    spark.createDataFrame([("A",) * 5], SCHEMAS["price_zones"]).write.parquet(f"{folder}/price_zones.parquet")
+
+    def land(*readings):
+        rows = [(START + dt.timedelta(hours=h), START, START.date(), "A", "1", "Grid", kwh, START + dt.timedelta(days=day))
+                for h, kwh, day in readings]
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{folder}/consumption.parquet")
+        merged = incremental.incremental_consumption_merge(spark, folder).orderBy("TimeUTC").collect()
+        return [r.ConsumptionkWh for r in merged]
+
+    assert land() == []
+    assert land((0, 1.0, 1), (1, 2.0, 20)) == [1.0, 2.0]
+    assert land((2, 3.0, 5), (0, 9.0, 0)) == [1.0, 2.0, 3.0]
+    assert land((1, 7.0, 21)) == [1.0, 7.0, 3.0]
