@@ -1,6 +1,6 @@
 """Finding benchmark passages in documents with spaced seeds.
 
-A mask looks at eight words of a short stretch and skips the ones between, so
+A mask looks at six words of a short stretch and skips the ones between, so
 a stretch still matches when skipped words were replaced. Benchmark items and
 documents are hashed under every mask at every position and joined on the
 hashes. Around each hit the item is laid over the document word by word, and
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from gridcast.llm.documents import broadcast_if_small, read_documents
 from gridcast.session import checkpoint_dir
 
-# Word positions that count.
-MASKS = [(0, 1, 3, 4, 6, 7, 9, 10), (0, 1, 2, 3, 7, 8, 9, 10)]
-SPAN = 11
+# Word positions that count. Whichever three of fifteen words are replaced, one of these still fits somewhere.
+MASKS = [(0, 1, 2, 3, 5, 6), (0, 1, 4, 8, 9, 10), (0, 1, 3, 5, 9, 10)]
+SPAN = 7                # words that the shortest of them covers
+LEAST = 2               # a single word is no evidence of a leak
 SHORT = 15              # items under so many words have masks of their own
 MIN_OVERLAP = 13        # words of an item that must reappear, or the whole item if it is shorter
 MISMATCH_COST = 4       # equal words that pay for a replaced one
@@ -61,14 +62,15 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``start`` and ``n_words`` place the longest overlap in the document's plain
     words, ``n_equal`` counts its equal words, and ``item_share`` is the part of
-    the item it covers. Null or blank texts and rows without an id have no
-    overlaps; repeated rows count once.
+    the item it covers. Null or blank texts, rows without an id and items of a
+    single word have no overlaps; repeated rows count once.
     """
     checkpoint_dir(docs.sparkSession)
-    items = benchmark.where("item_id IS NOT NULL").select("item_id", _plain_words(F.col("text")).alias("item")).distinct()
+    items = benchmark.where("item_id IS NOT NULL").select("item_id", _plain_words(F.col("text")).alias("item"))
+    items = items.where(F.size("item") >= LEAST).distinct()
     masks = list(enumerate(MASKS))
     item_seeds = _seeds(items, "item_id", F.col("item"), masks, SPAN)
-    sizes = sorted(r[0] for r in items.select(F.size("item")).distinct().collect() if 0 < r[0] < SHORT)
+    sizes = sorted(r[0] for r in items.select(F.size("item")).distinct().collect() if r[0] < SHORT)
     for size in sizes:
         own = list(enumerate(own_masks(size), len(masks)))
         item_seeds = item_seeds.union(_seeds(items.where(F.size("item") == size), "item_id", F.col("item"), own, size))

@@ -9,6 +9,8 @@ pattern that ends up confident is reported as ``id``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,22 @@ _SPANS = "array<struct<start:int,end:int,value:string>>"
 CONTEXT_WORDS = 2
 CONTEXT_CHARS = 80
 ROUNDS = 3
+BLOCK = 512             # matches that are gathered before they join the others of a text
 MIN_SEEDS = 3           # different seeds behind a pattern
 MIN_CONFIDENCE = 0.7
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, also where ``use`` needs it for every element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into blocks; an empty one gives one empty block."""
+    return _with(items, lambda a: F.transform(F.sequence(F.lit(1), F.greatest(F.size(a), F.lit(1)), F.lit(BLOCK)),
+                                              lambda i: F.slice(a, i, F.lit(BLOCK))))
+
+
 def locate(text: Column, pattern: str, hint: str, context: bool = False) -> Column:
     """All matches, leftmost first, with their place in code points; with the text before each on demand."""
     kind = _SPANS.replace("value", "before:string,value") if context else _SPANS
@@ -55,8 +69,14 @@ def locate(text: Column, pattern: str, hint: str, context: bool = False) -> Colu
             F.concat(s["found"], F.array(F.struct(*fields)))).alias("found"))
 
     nothing = F.array().cast(kind)
-    tail = [F.lit("").alias("tail")] if context else []
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), *tail, nothing.alias("found")), step)["found"]
+    start = F.struct(F.lit(0).alias("at"), *([F.lit("").alias("tail")] if context else []), nothing.alias("found"))
+
+    def block(s: Column, xs: Column) -> Column:
+        # Appending copies the array, so that one array for all matches would take quadratic time.
+        end = F.aggregate(xs, s.withField("found", nothing), step)
+        return _with(end, lambda e: e.withField("found", F.concat(s["found"], e["found"])))
+
+    found = F.aggregate(_blocks(steps), start, block)["found"]
     return F.when(text.rlike(hint), found).otherwise(nothing)
 
 
@@ -128,7 +148,14 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         return F.struct(x["start"].alias("start"), x["end"].alias("end"), x["value"].alias("value"), pattern.alias("pattern"),
                         F.lit(seed).alias("seed"))
 
-    unknown = F.filter("_near", lambda x: ~F.exists("_base", lambda b: (b["start"] < x["end"]) & (b["end"] > x["start"])))
+    def overlap(a: Column, b: Column) -> Column:
+        return F.coalesce((a["start"] < b["end"]) & (a["end"] > b["start"]), F.lit(False))
+
+    # Blocks of neighbouring spans with their reach spare a comparison of every word with every span.
+    blocks = F.transform(_blocks(F.array_sort("_base")), lambda s: F.struct(
+        F.array_min(s["start"]).alias("start"), F.array_max(s["end"]).alias("end"), s.alias("spans")))
+    unknown = _with(blocks, lambda all_blocks: F.filter("_near", lambda x: ~F.exists(
+        all_blocks, lambda b: overlap(b, x) & F.exists(b["spans"], lambda s: overlap(s, x)))))
     near = F.concat(F.transform("_base", lambda x: instance(x, True)), F.transform(unknown, lambda x: instance(x, False)))
     # Kept without texts; the row number ties spans to rows whatever their doc_id.
     found = (found.withColumn("_base", F.concat(*PATTERNS)).withColumn("_near", near).drop("_base")

@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -147,6 +148,21 @@ def test_benchmark_items_are_found_with_any_one_word_replaced(spark):
     assert got == {(100 * n + i, n) for n in items for i in range(n)}
 
 
+def test_benchmark_items_are_found_with_any_fifth_of_their_words_replaced(spark):
+    item = prose(1300, 15)
+    changed = [[f"new{i}" if i in places else w for i, w in enumerate(item)] for places in combinations(range(15), 3)]
+    docs = spark.createDataFrame([(i, " ".join([*prose(1301, 20), *words, *prose(1302, 20)])) for i, words in enumerate(changed)],
+                                 "doc_id long, text string")
+    bench = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert decontamination.benchmark_overlaps(docs, bench).count() == len(changed)
+
+
+def test_a_single_word_is_no_leak(spark):
+    docs = spark.createDataFrame([(1, "Yes, of course"), (2, "yes")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Yes."), (2, "of course")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_overlaps(docs, bench).collect()] == [(1, 2)]
+
+
 def test_short_benchmark_items_are_found(spark):
     """Every length up to fourteen words: an exact copy, and one with a fifth of the words replaced."""
     items = {n: prose(600 + n, n) for n in range(2, 15)}
@@ -223,6 +239,13 @@ def test_personal_data_matches_plain_patterns(docs, rows):
                 m.span() for m in re.finditer(pattern, texts[r.doc_id] or "") if valid(kind, m[0])], (r.doc_id, kind)
 
 
+def test_every_number_of_a_long_text_is_found(spark):
+    text = " ".join(f"a{i}, 10.0.{i % 256}.7;" for i in range(3000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = personal_data.find_personal_data(docs).first().ip
+    assert [(x.start, x.end) for x in got] == [m.span() for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text)]
+
+
 def test_contexts_of_known_data_reveal_unknown_identifiers(spark):
     known = [(i, f"hello please write to user{i}@example.com today") for i in range(8)]
     docs = spark.createDataFrame([*known, (20, "now write to AB-99321 at once"), (21, "version number 12345 is out")], "doc_id long, text string")
