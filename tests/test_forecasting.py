@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from gridcast.operators import boosting, features
+from gridcast.operators import boosting, features, series, weather_prices
 from gridcast.plans import forecasting
 from gridcast.plans.common import price_grid
+from gridcast.sources.schemas import FORECAST_VARIABLES, LEAD_DAYS
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,29 @@ def test_grid_is_complete(spark, mid_dir):
         (F.timestamp_diff("HOUR", F.min("HourUTC"), F.max("HourUTC")) + 1).alias("hours"))
     for row in spans.collect():
         assert row["n"] == row["hours"]
+
+
+def test_prices_from_weather_beat_last_week(spark, mid_dir):
+    got = forecasting.forecast_prices_from_weather(spark, mid_dir).toPandas()
+    rows = series.time_series_split(price_grid(spark, mid_dir)).toPandas().sort_values(["PriceArea", "HourUTC"])
+    rows["week_before"] = rows.groupby("PriceArea").PriceDKK.shift(168)
+    rows = rows[(rows.split == "test") & ~rows.filled & rows.week_before.notna()]
+    off = (rows.PriceDKK - rows.week_before).abs().groupby(rows.PriceArea)
+    for lead, part in got.groupby("lead_days"):
+        part = part.set_index("PriceArea").sort_index()
+        assert part.n_samples.to_dict() == off.count()[part.index].to_dict()
+        assert part.naive_mae.to_dict() == pytest.approx(off.mean()[part.index].to_dict())
+        assert (part.mae * part.n_samples).sum() < (part.naive_mae * part.n_samples).sum(), lead
+
+
+def test_missing_weather_keeps_the_hour(spark):
+    hours = [(f"2024-01-{1 + h // 24:02d} {h % 24:02d}:00:00", float(h), "train") for h in range(200)]
+    grid = (spark.createDataFrame(hours, "t string, PriceDKK double, split string")
+            .selectExpr("'A' PriceArea", "CAST(t AS timestamp_ntz) HourUTC", "CAST(t AS timestamp_ntz) HourDK", "PriceDKK", "false filled", "split"))
+    columns = ["region string", "TimeDK timestamp_ntz"] + [f"{v}_previous_day{d} double" for v in FORECAST_VARIABLES for d in LEAD_DAYS]
+    sites = spark.createDataFrame([("here", "A"), ("nowhere", None)], "region string, PriceArea string")
+    weather = weather_prices.zone_weather(spark.createDataFrame([], ", ".join(columns)), sites)
+    samples = weather_prices.lead_samples(grid, weather, sites)
+    assert samples.count() == (200 - 168) * len(LEAD_DAYS)
+    ages = samples.where("lead_days = 2").selectExpr("y - price_at_lead AS age").distinct()
+    assert [r.age for r in ages.collect()] == [48.0]
