@@ -22,7 +22,8 @@ from gridcast.sources.feeds import flatten_market_pages
 from gridcast.sources.schemas import SCHEMAS
 from gridcast.sources.tables import read_table
 
-PRICE_PARTITIONS = ["PriceArea", "Day"]
+# By day alone: a folder per zone and day would make their number grow with the zones.
+PRICE_PARTITIONS = ["Day"]
 
 
 def with_day(prices: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def upsert_spot_prices(spark: SparkSession, data_dir: str, table_dir: str | None
     one and the readable records of new pages, quarantines unreadable pages,
     unknown zones and records without a time, then records what it merged.
     """
-    base = table_dir or work_dir(spark, "tables", data_tag(data_dir), "spot_prices_current")
+    # Tables partitioned by zone and day lie in the folder above and are not read.
+    base = f"{table_dir or work_dir(spark, 'tables', data_tag(data_dir), 'spot_prices_current')}/by_day"
     table, ledger, quarantine = f"{base}/table", f"{base}/merged_pages", f"{base}/quarantine"
     zones = read_table(spark, data_dir, "price_zones")
     landed = read_table(spark, data_dir, "spot_prices")

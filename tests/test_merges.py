@@ -85,3 +85,10 @@ def test_rows_that_land_late_are_merged(spark):
     assert land((0, 1.0, 1), (1, 2.0, 20)) == [1.0, 2.0]
     assert land((2, 3.0, 5), (0, 9.0, 0)) == [1.0, 2.0, 3.0]
     assert land((1, 7.0, 21)) == [1.0, 7.0, 3.0]
+
+
+def test_partition_is_one_file_however_many_tasks(spark):
+    path = fresh_dir(spark, "merged")
+    rows = spark.range(300, numPartitions=6).selectExpr("CAST(id % 3 AS string) AS part", "id")
+    upsert.overwrite_partitions(rows, path, ["part"])
+    assert spark.read.parquet(path).count() == 300 and len(spark.read.parquet(path).inputFiles()) == 3
