@@ -12,7 +12,7 @@ from gridcast.operators import ingest, upsert
 from gridcast.plans import incremental
 from gridcast.session import fresh_dir
 from gridcast.sources.schemas import SCHEMAS
-from gridcast.streaming.jobs import stream_supply_forecasts
+from gridcast.streaming.jobs import stream_daily_price_mean, stream_supply_forecasts
 
 START = dt.datetime(2025, 3, 29)
 
@@ -92,3 +92,15 @@ def test_partition_is_one_file_however_many_tasks(spark):
     rows = spark.range(300, numPartitions=6).selectExpr("CAST(id % 3 AS string) AS part", "id")
     upsert.overwrite_partitions(rows, path, ["part"])
     assert spark.read.parquet(path).count() == 300 and len(spark.read.parquet(path).inputFiles()) == 3
+
+
+def test_correction_moves_price_to_another_date(spark):
+    """The correction lands later and gives the same record the local date of the day before."""
+    folder, schema = fresh_dir(spark, "landing"), SCHEMAS["spot_prices"]
+    spark.createDataFrame([("A",) * 5], SCHEMAS["price_zones"]).write.parquet(f"{folder}/price_zones.parquet")
+    for local, price in ((START, 1.0), (START - dt.timedelta(hours=1), 3.0)):
+        row = {"PriceArea": "A", "TimeUTC": START, "TimeDK": local, "DayAheadPriceEUR": None, "DayAheadPriceDKK": price,
+               "FetchedUTC": START + dt.timedelta(hours=price)}
+        spark.createDataFrame([tuple(row[c] for c in schema.names)], schema).write.mode("append").parquet(f"{folder}/spot_prices.parquet")
+        got = stream_daily_price_mean(spark, folder).collect()
+    assert [tuple(r) for r in got] == [("A", START.date() - dt.timedelta(days=1), 3.0, 1)]
