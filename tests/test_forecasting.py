@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,3 +107,31 @@ def test_missing_weather_keeps_the_hour(spark):
     assert samples.count() == (200 - 168) * len(LEAD_DAYS)
     ages = samples.where("lead_days = 2").selectExpr("y - price_at_lead AS age").distinct()
     assert [r.age for r in ages.collect()] == [48.0]
+
+
+def test_trees_do_not_depend_on_how_hours_are_blocked():
+    """Random hours in one block and in three give the same trees; the offset is the quantile."""
+    random = np.random.default_rng(1)
+    forest = boosting._Forest(boosting.BoostingParams(n_bins=8, min_leaf_rows=5), [0.1, 0.5, 0.9])
+    bins, base = random.integers(0, 8, (4, 200)), random.normal(size=200)
+    y = np.stack([base + bins[1] + random.normal(size=200), np.where(np.arange(200) < 180, base - bins[2] + random.normal(size=200), np.nan)])
+
+    def grow(edges):
+        blocks = [{"bins": bins[:, i:j].astype("<u2").tobytes(), "base": base[i:j].tobytes(), "y": y[:, i:j].tobytes()}
+                  for i, j in zip(edges, edges[1:])]
+
+        def together(measure, *args):
+            return np.frombuffer(b"".join(measure(b, state, *args).tobytes() for b in blocks), measure(blocks[0], state, *args).dtype)
+
+        state = np.zeros((6, 2))
+        state = forest.set_leaves(together(forest.sample_leaves), state)
+        state = boosting._with_new_tree(state, forest)
+        for level in range(2):
+            state = forest.split(together(forest.count_bins, [0, 1, 2], level), state, [0, 1, 2], level)
+        return forest.set_leaves(together(forest.sample_leaves), state)
+
+    whole = grow([0, 200])
+    assert whole == pytest.approx(grow([0, 30, 31, 200]))
+    assert whole[:, 0].tolist() == [200] * 3 + [180] * 3
+    assert whole[:3, 1] == pytest.approx(np.quantile(y[0] - base, [0.1, 0.5, 0.9], method="inverted_cdf"), abs=1e-5)
+    assert forest.trees(whole)[:, 0, 0].tolist() == [1] * 3 + [2] * 3   # the feature that each target depends on
