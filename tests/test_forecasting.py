@@ -135,3 +135,28 @@ def test_trees_do_not_depend_on_how_hours_are_blocked():
     assert whole[:, 0].tolist() == [200] * 3 + [180] * 3
     assert whole[:3, 1] == pytest.approx(np.quantile(y[0] - base, [0.1, 0.5, 0.9], method="inverted_cdf"), abs=1e-5)
     assert forest.trees(whole)[:, 0, 0].tolist() == [1] * 3 + [2] * 3   # the feature that each target depends on
+
+
+def test_prediction_adds_the_leaf_of_every_tree(spark):
+    """Two hours on both sides of a cut point, two horizons of which one has no target in the second hour."""
+    names = ", ".join(f"CAST({{0}} AS double) AS {f}" for f in features.FEATURE_COLUMNS)
+    target = "array(named_struct('horizon_h', 1, 'y', 5D), named_struct('horizon_h', 2, 'y', {0}))"
+    rows = spark.sql(" UNION ALL ".join(
+        f"SELECT 'A' AS PriceArea, {hour} AS hour_no, {names.format(value)}, {target.format(y)} AS targets"
+        for hour, value, y in [(0, 10, "7D"), (1, 20, "CAST(NULL AS double)")]))
+    tree = {"feature": [3, -1, -1], "bin": [0, 0, 0], "leaf": [1.0, 0.0, 2.0, 0.0]}
+    models = spark.createDataFrame(
+        [("A", h, q, 100 * h + q, [[10.0]] * len(features.FEATURE_COLUMNS), [tree, tree]) for h in (1, 2) for q in boosting.QUANTILES],
+        "PriceArea string, horizon_h int, quantile double, base_offset double, cuts array<array<double>>, "
+        "trees array<struct<feature: array<int>, bin: array<int>, leaf: array<double>>>")
+    got = {(r.hour_no, r.horizon_h): (r.y, r.q10, r.q50, r.q90) for r in boosting.predict(rows, models).collect()}
+    assert got.keys() == {(0, 1), (0, 2), (1, 1)}
+    assert got[0, 1] == pytest.approx((5, 112.1, 112.5, 112.9))
+    assert got[0, 2] == pytest.approx((7, 212.1, 212.5, 212.9))
+    assert got[1, 1] == pytest.approx((5, 124.1, 124.5, 124.9))
+    assert boosting.predict(rows, models, by_horizon=False).count() == 4
+
+
+def test_zones_get_no_more_tasks_than_there_are(spark):
+    rows = spark.range(100).selectExpr("CAST(id % 3 AS string) AS PriceArea")
+    assert series.spread_zones(rows).rdd.getNumPartitions() == 3
