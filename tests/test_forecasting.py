@@ -157,6 +157,15 @@ def test_prediction_adds_the_leaf_of_every_tree(spark):
     assert boosting.predict(rows, models, by_horizon=False).count() == 4
 
 
+def test_newest_features_need_no_older_hours(spark):
+    grid = spark.sql("""SELECT 'A' AS PriceArea, h AS HourUTC, h AS HourDK, 100 + hash(h) % 50 AS PriceDKK, false AS filled
+                        FROM (SELECT explode(sequence(TIMESTAMP_NTZ'2024-01-01', TIMESTAMP_NTZ'2024-01-20', INTERVAL 1 HOUR)) AS h)""")
+    last = features.all_features(grid).orderBy(F.desc("HourUTC")).first()
+    newest, = features.latest_feature_rows(grid).collect()
+    assert newest == last
+    assert features.latest_feature_rows(grid.where("HourUTC < '2024-01-08'")).count() == 0
+
+
 def test_zones_get_no_more_tasks_than_there_are(spark):
     rows = spark.range(100).selectExpr("CAST(id % 3 AS string) AS PriceArea")
     assert series.spread_zones(rows).rdd.getNumPartitions() == 3
