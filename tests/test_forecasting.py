@@ -166,6 +166,11 @@ def test_newest_features_need_no_older_hours(spark):
     assert features.latest_feature_rows(grid.where("HourUTC < '2024-01-08'")).count() == 0
 
 
+def test_recommendations_of_the_saved_models(spark, mid_dir, evaluation):
+    rows = forecasting.forecast_and_recommend(spark, mid_dir).collect()
+    assert {r["PriceArea"] for r in rows} == {r["PriceArea"] for r in forecasting.forecast_latest(spark, mid_dir).collect()}
+
+
 def test_zones_get_no_more_tasks_than_there_are(spark):
     rows = spark.range(100).selectExpr("CAST(id % 3 AS string) AS PriceArea")
     assert series.spread_zones(rows).rdd.getNumPartitions() == 3
