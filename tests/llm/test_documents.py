@@ -90,6 +90,12 @@ def test_large_group_of_near_copies_keeps_its_links(spark):
     assert got.where("component_id <> 0").count() == 0
 
 
+def test_tables_of_classes_are_merged_and_not_broadcast(docs):
+    got = near_duplicates.near_duplicates(docs, 3, 85)
+    got.collect()
+    assert "Broadcast" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(60)] + [(1000, i) for i in range(900, 1000)] + [(5, 5), (2000, 2001), (2001, 2000)]
     found = defaultdict(set)
