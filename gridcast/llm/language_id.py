@@ -145,6 +145,8 @@ def detect_language(text: Column, model: LanguageModel | None) -> Column:
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if model is None:
         return unknown
+    # Spark would move a filter on the result below the other columns and detect every text twice.
+    detect = detect.asNondeterministic()
     return F.when(text.rlike(r"\p{L}"), detect(text)).otherwise(unknown)
 
 

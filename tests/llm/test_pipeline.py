@@ -47,6 +47,12 @@ def test_documents_become_token_files(spark, pipeline):
     assert sorted(r.doc_id for r in docs.collect()) == list(range(30))
 
 
+def test_language_of_a_text_is_detected_once(spark, pipeline):
+    docs = spark.createDataFrame([(i, prose(i, 50), "xx" if i % 2 else "yy") for i in range(20)], "doc_id long, text string, lang string")
+    kept = pipeline.keep_known_languages(spark, docs, "")
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_empty_documents(spark, pipeline):
     folder = fresh_dir(spark, "corpus")
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
