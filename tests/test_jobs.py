@@ -6,9 +6,11 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridcast.operators import rollups, slicing
 from gridcast.session import fresh_dir
+from gridcast.sources.feeds import flatten_market_pages
 from gridcast.sources.schemas import SCHEMAS
 from gridcast.streaming.jobs import stream_market_pages
 
@@ -58,3 +60,12 @@ def test_later_page_replaces_a_record_whose_local_time_changed(spark, small_dir)
     assert land(2, "2024-03-01T13:00:00", 20.0) == [(zone, 20.0)]
     assert land(1, "2024-03-02T13:00:00", 10.0) == [(zone, 20.0)]
     assert land(3, None, 30.0) == [(zone, 30.0)]
+
+
+def test_pages_of_one_file_are_parsed_by_many_tasks(spark):
+    # Pages made up for the test; their text doesn't compress, so that few of them fill a task.
+    record = F.concat(F.lit('{"records": [{"PriceArea": "'), *[F.sha2(F.concat("id", F.lit(f"/{i}")), 512) for i in range(400)], F.lit('"}]}'))
+    pages = spark.range(200, numPartitions=1).select(F.col("id").alias("page_id"), F.lit(NOON).alias("FetchedUTC"), record.alias("body"))
+    records, rejected = flatten_market_pages(pages)
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    assert (records.count(), rejected.count()) == (200, 0)
