@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 
 import pytest
 
 from gridcast.operators import ingest, upsert
+from gridcast.operators.dedup import latest_per_key
 from gridcast.plans import incremental
 from gridcast.session import fresh_dir
 from gridcast.sources.schemas import SCHEMAS
@@ -104,3 +106,20 @@ def test_correction_moves_price_to_another_date(spark):
         spark.createDataFrame([tuple(row[c] for c in schema.names)], schema).write.mode("append").parquet(f"{folder}/spot_prices.parquet")
         got = stream_daily_price_mean(spark, folder).collect()
     assert [tuple(r) for r in got] == [("A", START.date() - dt.timedelta(days=1), 3.0, 1)]
+
+
+def test_merge_hands_on_the_current_rows_of_touched_partitions(spark):
+    path, seen = fresh_dir(spark, "merged"), []
+    for rows in ([("a", 1, 1), ("a", 2, 5), ("b", 1, 1)], [("a", 1, 3), (None, 1, 2)]):
+        df = spark.createDataFrame(rows, "part string, key int, value int")
+        upsert.merge_into(spark, path, df, lambda d: d.groupBy("part", "key").agg({"value": "max"}).toDF(*d.columns), ["part"],
+                          lambda current: seen.append(set(map(tuple, current.collect()))))
+    assert seen == [{("a", 1, 1), ("a", 2, 5), ("b", 1, 1)}, {("a", 1, 3), ("a", 2, 5), (None, 1, 2)}]
+
+
+def test_latest_rows_carry_no_column_twice(spark):
+    rows = spark.createDataFrame([("a", 1, 9.0, "x"), ("a", 2, None, "y"), ("a", 2, 1.0, None)], "k string, at int, v double, note string")
+    latest = latest_per_key(rows, ["k"], ["at", "v"], ["v", "note", "at"])
+    assert list(map(tuple, latest.collect())) == [("a", 1.0, None, 2)]
+    carried = re.findall(r"(\w+)#", re.search(r"struct\((.*?)\)", latest._jdf.queryExecution().analyzed().toString())[1])
+    assert sorted(carried) == ["at", "note", "v"]
